@@ -106,8 +106,9 @@ class Catalog:
         return F.when(content.isNotNull(), chosen)
 
     def match(self, content: Column | str) -> Column:
-        """Struct ``(priority, template_id, template)`` of the winner; template_id ``OTHER``
-        with null priority and template when none matches; null for null content."""
+        """Struct ``(priority, template_id, template, pattern)`` of the winner, ``pattern``
+        being the template as the original text layout prints it. For no match: template_id
+        ``OTHER``, pattern ``.*`` and null priority and template. Null for null content."""
         content = F.col(content) if isinstance(content, str) else content
 
         def row(t: Template) -> Column:
@@ -115,12 +116,14 @@ class Catalog:
                 F.lit(t.priority).alias("priority"),
                 F.lit(t.template_id).alias("template_id"),
                 F.lit(t.template).alias("template"),
+                F.lit(escaped_template(t.template)).alias("pattern"),
             )
 
         other = F.struct(
             F.lit(None).cast("int").alias("priority"),
             F.lit(OTHER).alias("template_id"),
             F.lit(None).cast("string").alias("template"),
+            F.lit(".*").alias("pattern"),
         )
         chain = self._first_match(content, row)
         chosen = other if chain is None else chain.otherwise(other)

@@ -74,7 +74,11 @@ def peak_hour_per_host(parts: DataFrame) -> DataFrame:
     """Each host's busiest hour label(s), ties kept; 24-odd labels per host in the window."""
     counts = parts.groupBy("host", "hour").agg(F.count(F.lit(1)).alias("n"))
     peak = F.max("n").over(Window.partitionBy("host"))
-    return counts.where(F.col("n") == peak).select("host", "hour", "n")
+    return (
+        counts.select("host", "hour", "n", peak.alias("_peak"))
+        .where(F.col("n") == F.col("_peak"))
+        .select("host", "hour", "n")
+    )
 
 
 def hour_start(event_time: str = "event_time"):

@@ -60,10 +60,14 @@ def event_copies(
     return frame
 
 
+def _without_key(columns) -> list:
+    return [c for c in columns if not (isinstance(c, str) and c == "line_key")]
+
+
 def parsed_lines(log_lines: DataFrame, *columns, **options) -> DataFrame:
     """One row per parsed line with ``line_key`` and ``columns``; see :func:`event_copies`."""
     copies = event_copies(log_lines, **options)
-    return one_per_line(copies.select("line_key", *[c for c in columns if c != "line_key"]))
+    return one_per_line(copies.select("line_key", *_without_key(columns)))
 
 
 def all_lines(log_lines: DataFrame, *columns) -> DataFrame:
@@ -71,4 +75,4 @@ def all_lines(log_lines: DataFrame, *columns) -> DataFrame:
     the requested raw columns (event fields are null for unparsed lines)."""
     fields = event_columns("line")
     frame = log_lines.select("*", *[expr.alias(name) for name, expr in fields.items()])
-    return one_per_line(frame.select("line_key", *[c for c in columns if c != "line_key"]))
+    return one_per_line(frame.select("line_key", *_without_key(columns)))
