@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.parsing import event_columns
+from logsieve.functions.parsing import EVENT_PATTERN, event_columns, is_parsed
 from logsieve.session import checkpoint_root
 
 
@@ -101,3 +101,25 @@ def number_lines(lines: DataFrame, order: tuple[Column, ...] | None = None) -> D
         .join(F.broadcast(offsets), _PART)
         .select((F.col(_BEFORE) + local + F.lit(1)).alias("line_id"), *columns)
     )
+
+
+def count_levels(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Parsed rows per level over a frame of lines where every row counts (no copies)."""
+    text = F.col(line)
+    parsed = is_parsed(text)
+    return (
+        lines.where(parsed)
+        .groupBy(F.regexp_extract(text, EVENT_PATTERN, 2).alias("level"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def count_templates(lines: DataFrame, catalog, line: str = "line") -> DataFrame:
+    """Parsed rows per template over a frame of lines where every row counts (no copies)."""
+    text = F.col(line)
+    content = F.regexp_extract(text, EVENT_PATTERN, 3)
+    return (
+        lines.where(is_parsed(text))
+        .groupBy(catalog.template_id(content).alias("template_id"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )

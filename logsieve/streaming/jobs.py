@@ -303,3 +303,49 @@ def stream_windowed_template_counts(
     return read_sink(
         spark, sink, "window_start timestamp_ntz, window_end timestamp_ntz, template_id string, n bigint"
     )
+
+
+# --- Live anomaly scoring ---------------------------------------------------------------------
+
+def stream_anomaly_scoring(
+    spark: SparkSession,
+    landing: str,
+    catalog: Catalog,
+    model_path: str,
+    checkpoint: str,
+    sink: str,
+    lateness: str = "2 hours",
+) -> DataFrame:
+    """Score each host-hour of the live stream with a trained anomaly model once its window
+    closes (watermark ``lateness`` after the latest event time), and write the hours the model
+    flags as alerts with their score."""
+    from pyspark.ml import PipelineModel
+
+    from logsieve.operators import anomaly
+
+    model = PipelineModel.load(model_path)
+    fields = event_columns("line")
+    timed = (
+        log_stream(spark, landing)
+        .where(is_parsed(F.col("line")))
+        .select(
+            "line_key",
+            "host",
+            event_time(fields["time_text"]).cast("timestamp").alias("event_time"),
+            fields["level"].alias("level"),
+            catalog.template_id(fields["content"]).alias("template_id"),
+        )
+        .where(F.col("event_time").isNotNull())
+        .withWatermark("event_time", lateness)
+        .dropDuplicatesWithinWatermark(["line_key"])
+    )
+    hours = timed.groupBy("host", F.window("event_time", "1 hour").alias("w")).agg(
+        *anomaly.feature_aggregates(catalog)
+    )
+
+    def transform(batch: DataFrame, _: int) -> DataFrame:
+        features = batch.withColumn("window_start", F.col("w.start").cast("timestamp_ntz")).drop("w")
+        return anomaly.score(model, features, catalog).where(F.col("predicted") == 1)
+
+    run_to_end(hours, checkpoint, sink, transform, "append")
+    return read_sink(spark, sink, "host string, window_start timestamp_ntz, score double, predicted int")
