@@ -9,7 +9,7 @@ from logsieve.functions.templates import OTHER
 from logsieve.operators import templates
 from logsieve.operators.lines import one_per_line
 from logsieve.operators.timeline import hour_start
-from logsieve.plans.views import event_copies, parsed_lines
+from logsieve.plans.views import CLASSIFIED_SQL, TIMED_SQL, event_copies, parsed_lines
 from logsieve.sources.tables import catalog, log_lines
 
 
@@ -110,3 +110,71 @@ def cluster_unmatched_messages(spark: SparkSession, root: str) -> DataFrame:
         F.min("content").alias("example"),
     )
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+CLASSIFY_EVENTS_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT line_key, content, template_id FROM classified"""
+
+ATTACH_TEMPLATE_TEXT_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT line_key, template_id, template FROM classified"""
+
+TEMPLATE_COUNT_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT template_id, count(*) AS n FROM classified GROUP BY template_id"""
+
+LEVEL_BY_TEMPLATE_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT template_id, level, count(*) AS n FROM classified GROUP BY template_id, level"""
+
+CONTENT_LENGTH_BY_TEMPLATE_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT template_id, count(*) AS n, min(length(content)) AS min_len,
+       max(length(content)) AS max_len, avg(length(content)) AS avg_len
+FROM classified GROUP BY template_id"""
+
+FIRST_LAST_SEEN_TEMPLATE_SQL = "WITH " + TIMED_SQL + """
+SELECT template_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       count(DISTINCT host) AS hosts, count(*) AS n
+FROM timed GROUP BY template_id"""
+
+TEMPLATE_COVERAGE_BY_HOST_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT host, count(*) AS parsed, count(*) FILTER (WHERE template_id <> 'OTHER') AS matched,
+       count(*) FILTER (WHERE template_id <> 'OTHER') / count(*) AS coverage
+FROM classified GROUP BY host"""
+
+HOST_HOUR_TEMPLATE_COUNTS_SQL = "WITH " + TIMED_SQL + """
+SELECT host, date_trunc('hour', event_time) AS window_start, template_id, count(*) AS n
+FROM timed GROUP BY ALL"""
+
+UNUSED_TEMPLATES_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT t.priority, t.template_id, t.template,
+  (SELECT count(*) FROM classified c WHERE regexp_full_match(c.content, t.rx)) AS n_matching
+FROM templates t
+WHERE NOT EXISTS (SELECT 1 FROM classified c
+                  JOIN templates w ON regexp_full_match(c.content, w.rx)
+                  WHERE w.priority = t.priority
+                    AND NOT EXISTS (SELECT 1 FROM templates b
+                                    WHERE b.priority < w.priority
+                                      AND regexp_full_match(c.content, b.rx)))"""
+
+TEMPLATE_OVERLAP_SQL = "WITH " + CLASSIFIED_SQL + """,
+m AS (SELECT c.line_key, t.priority, t.template_id
+      FROM classified c JOIN templates t ON regexp_full_match(c.content, t.rx)),
+w AS (SELECT line_key, min(priority) AS p FROM m GROUP BY line_key)
+SELECT a.template_id AS winner_id, b.template_id AS shadowed_id, count(*) AS n
+FROM w JOIN m a ON a.line_key = w.line_key AND a.priority = w.p
+       JOIN m b ON b.line_key = w.line_key AND b.priority > w.p
+GROUP BY 1, 2"""
+
+SAMPLE_LINES_PER_TEMPLATE_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT template_id, CAST(rank AS INTEGER) AS rank, line_key, line FROM (
+  SELECT template_id, row_number() OVER (PARTITION BY template_id ORDER BY line_key) AS rank,
+         line_key, line FROM classified) WHERE rank <= 3"""
+
+CLUSTER_UNMATCHED_MESSAGES_SQL = "WITH " + CLASSIFIED_SQL + r""",
+o AS (SELECT line_key, host, content,
+        array_to_string(list_transform(
+          list_filter(string_split_regex(content, '[ \t\n\x0B\f\r]+'), lambda p: p <> ''),
+          lambda p: CASE WHEN regexp_matches(p, '[0-9]') THEN '<*>' ELSE p END), ' ') AS signature
+      FROM classified WHERE template_id = 'OTHER')
+SELECT signature, count(*) AS n, count(DISTINCT host) AS hosts,
+       decode(min(encode(content))) AS example
+FROM o GROUP BY signature"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.operators import hosts
-from logsieve.plans.views import parsed_lines
+from logsieve.plans.views import EVENT_TIME_SQL, TIMED_SQL, parsed_lines
 from logsieve.sources.tables import log_lines
 
 
@@ -29,3 +29,27 @@ def sessionize_client_events(spark: SparkSession, root: str, gap_seconds: int =
         log_lines(spark, root), "client", "host", "event_time", with_client=True, timed=True
     )
     return hosts.sessionize_client_events(per_line, gap_seconds)
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_CLIENTS = "WITH " + TIMED_SQL + r""",
+cl AS (SELECT *, regexp_extract(content, '\[client ([^\] ]+)\]', 1) AS client
+       FROM classified WHERE regexp_matches(content, '\[client ([^\] ]+)\]'))"""
+
+CLIENT_ERROR_COUNT_SQL = _CLIENTS + """
+SELECT client, count(*) AS n, count(DISTINCT host) AS hosts,
+       count(*) FILTER (WHERE level = 'error') AS n_error
+FROM cl GROUP BY client"""
+
+SESSIONIZE_CLIENT_EVENTS_SQL = _CLIENTS + f""",
+ct AS (SELECT client, host, {EVENT_TIME_SQL} AS event_time FROM cl),
+g AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY client ORDER BY event_time) IS NULL
+                       OR event_time - lag(event_time) OVER (PARTITION BY client ORDER BY event_time)
+                          > INTERVAL 1800 SECOND THEN 1 ELSE 0 END AS starts
+      FROM ct WHERE event_time IS NOT NULL),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY client ORDER BY event_time
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+      FROM g)
+SELECT client, CAST(session_no AS INTEGER) AS session_no, min(event_time) AS start,
+       max(event_time) AS "end", count(*) AS n, count(DISTINCT host) AS hosts
+FROM s GROUP BY client, session_no"""

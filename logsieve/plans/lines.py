@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from logsieve.functions.parsing import is_blank, is_parsed
 from logsieve.functions.timeparts import TIME_PARTS_PATTERN, event_time
 from logsieve.operators import hosts, lines
-from logsieve.plans.views import all_lines, event_copies, parsed_lines
+from logsieve.plans.views import (
+    EVENT_TIME_SQL,
+    EVENTS_SQL,
+    LINES_SQL,
+    TIME_PARTS_SQL,
+    all_lines,
+    event_copies,
+    parsed_lines,
+)
 from logsieve.sources.tables import log_lines
 
 
@@ -86,3 +94,43 @@ def line_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
         F.col("_q")[1].cast("bigint").alias("p90"),
         F.col("_q")[2].cast("bigint").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+DEDUPE_LINES_SQL = """
+SELECT line_key, any_value(host) AS host, any_value(file_path) AS file_path,
+       any_value(line_no) AS line_no, any_value(line) AS line,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       count(*) AS copies
+FROM log_lines GROUP BY line_key"""
+
+PARSE_EVENTS_SQL = "WITH " + EVENTS_SQL + """
+SELECT line_key, parsed, time_text, level, content FROM events"""
+
+FILTER_PARSED_SQL = "WITH " + EVENTS_SQL + """
+SELECT line_key, time_text, level, content FROM events WHERE parsed"""
+
+NUMBER_LINES_SQL = "WITH " + LINES_SQL + """
+SELECT row_number() OVER (ORDER BY encode(file_path) NULLS LAST, line_no NULLS LAST, line_key)
+         AS line_id, line_key, file_path, line_no
+FROM lines"""
+
+UNPARSED_LINE_REPORT_SQL = "WITH " + EVENTS_SQL + r"""
+SELECT host, count(*) AS n, count(*) FILTER (WHERE NOT parsed) AS n_unparsed,
+       count(*) FILTER (WHERE NOT parsed) / count(*) AS share,
+       count(*) FILTER (WHERE regexp_full_match(line, '[ \t\n\x0B\f\r]*')) AS n_blank
+FROM events GROUP BY host"""
+
+LATE_ARRIVAL_REPORT_SQL = "WITH " + EVENTS_SQL + f""",
+t AS (SELECT host, first_ingested_at,
+             {EVENT_TIME_SQL} AS event_time FROM events WHERE parsed)
+SELECT host, count(*) AS n,
+  count(*) FILTER (WHERE first_ingested_at > event_time + INTERVAL 3600 SECOND) AS n_late,
+  CAST(floor(max(epoch_us(first_ingested_at) - epoch_us(event_time)) / 1000000) AS BIGINT)
+    AS max_delay_s
+FROM t WHERE event_time IS NOT NULL GROUP BY host"""
+
+INVALID_TIME_LINES_SQL = "WITH " + EVENTS_SQL + f"""
+SELECT line_key, host, time_text,
+  regexp_matches(time_text, '{TIME_PARTS_SQL}') AS has_time_parts
+FROM events WHERE parsed AND ({EVENT_TIME_SQL}) IS NULL"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.operators import sequences
-from logsieve.plans.views import parsed_lines
+from logsieve.plans.views import CLASSIFIED_SQL, parsed_lines
 from logsieve.sources.tables import catalog, log_lines
 
 
@@ -29,3 +29,12 @@ def next_template_model(spark: SparkSession, root: str, threshold: float = 0.05)
     pairs = _pairs(spark, root)
     model = sequences.next_template_model(sequences.transition_counts(pairs))
     return sequences.flag_unlikely(pairs, model, threshold)
+
+
+# Reference SQL (DuckDB) for the job above, over views named after the tables.
+TEMPLATE_TRANSITION_COUNTS_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT from_id, to_id, count(*) AS n FROM (
+  SELECT lag(template_id) OVER (PARTITION BY host, file_path ORDER BY line_no) AS from_id,
+         template_id AS to_id
+  FROM classified WHERE file_path IS NOT NULL)
+WHERE from_id IS NOT NULL GROUP BY from_id, to_id"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsieve.operators import timeline
 from logsieve.operators.timeline import report_key
-from logsieve.plans.views import parsed_lines
+from logsieve.plans.views import PARTS_SQL, TIMED_SQL, parsed_lines
 from logsieve.sources import sinks
 from logsieve.sources.tables import log_lines
 
@@ -70,3 +70,56 @@ def daily_error_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def burst_windows(spark: SparkSession, root: str) -> DataFrame:
     return timeline.burst_windows(_timed(spark, root, "host"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_FEATURES = "WITH " + PARTS_SQL + """,
+features AS (
+  SELECT line_key, host, 'Week Day' AS category, weekday AS label FROM parts
+  UNION ALL SELECT line_key, host, 'Month', month FROM parts
+  UNION ALL SELECT line_key, host, 'Day', day FROM parts
+  UNION ALL SELECT line_key, host, 'Hour', hour FROM parts
+)"""
+
+TIME_FEATURE_COUNT_SQL = _FEATURES + """
+SELECT category, label, count(*) AS n FROM features GROUP BY category, label"""
+
+EXTRACT_TIME_PARTS_SQL = "WITH " + PARTS_SQL + """
+SELECT line_key, weekday, month, day, hour FROM parts"""
+
+UNPIVOT_TIME_FEATURES_SQL = _FEATURES + """
+SELECT line_key, category, label FROM features"""
+
+TIME_DISTRIBUTION_SQL = _FEATURES + """
+SELECT category, label, n, n = max(n) OVER (PARTITION BY category) AS is_peak
+FROM (SELECT category, label, count(*) AS n FROM features GROUP BY category, label)"""
+
+SORT_REPORT_SQL = _FEATURES + """
+SELECT row_number() OVER (ORDER BY encode(key)) AS pos, key, n
+FROM (SELECT category || ': ' || label AS key, count(*) AS n FROM features GROUP BY category, label)"""
+
+TIME_FEATURE_COUNT_BY_HOST_SQL = _FEATURES + """
+SELECT host, category, label, count(*) AS n FROM features GROUP BY host, category, label"""
+
+PEAK_HOUR_PER_HOST_SQL = "WITH " + PARTS_SQL + """
+SELECT host, hour, n FROM (
+  SELECT host, hour, count(*) AS n, max(count(*)) OVER (PARTITION BY host) AS peak
+  FROM parts GROUP BY host, hour) WHERE n = peak"""
+
+HOURLY_LEVEL_SERIES_SQL = "WITH " + TIMED_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start, level, count(*) AS n
+FROM timed GROUP BY ALL"""
+
+DAILY_ERROR_TREND_SQL = "WITH " + TIMED_SQL + """,
+d AS (SELECT CAST(event_time AS DATE) AS day, count(*) AS n,
+             count(*) FILTER (WHERE level = 'error') AS n_error FROM timed GROUP BY 1)
+SELECT day, n, n_error, n_error / n AS share,
+  sum(n_error) OVER w / sum(n) OVER w AS share_7d
+FROM d WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""
+
+BURST_WINDOWS_SQL = "WITH " + TIMED_SQL + """,
+h AS (SELECT host, date_trunc('hour', event_time) AS window_start,
+             count(*) FILTER (WHERE level = 'error') AS n_error FROM timed GROUP BY 1, 2),
+s AS (SELECT *, avg(n_error) OVER (PARTITION BY host) AS mean,
+             stddev_pop(n_error) OVER (PARTITION BY host) AS stddev FROM h)
+SELECT host, window_start, n_error, mean, stddev FROM s WHERE n_error > mean + 3 * stddev"""

@@ -76,3 +76,102 @@ def all_lines(log_lines: DataFrame, *columns) -> DataFrame:
     fields = event_columns("line")
     frame = log_lines.select("*", *[expr.alias(name) for name, expr in fields.items()])
     return one_per_line(frame.select("line_key", *_without_key(columns)))
+
+
+# --- Reference SQL --------------------------------------------------------------------------
+# The same first steps written for DuckDB over views named after the tables, used by the tests
+# as an independent statement of what each job returns. RE2's '.' differs from Java's, so the
+# line-break characters are excluded explicitly.
+
+_ANY = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+EVENT_PATTERN_SQL = rf"\[({_ANY}*?)\] \[({_ANY}*?)\] ({_ANY}*)"
+
+# One row per line_key with its raw columns.
+LINES_SQL = """
+lines AS (
+  SELECT line_key, any_value(host) AS host, any_value(file_path) AS file_path,
+         any_value(line_no) AS line_no, any_value(line) AS line,
+         min(ingested_at) AS first_ingested_at
+  FROM log_lines GROUP BY line_key
+)"""
+
+# Every line with its parse; the fields are null when it does not parse.
+EVENTS_SQL = LINES_SQL + f""",
+events AS (
+  SELECT *,
+    CASE WHEN parsed THEN regexp_extract(line, '{EVENT_PATTERN_SQL}', 1) END AS time_text,
+    CASE WHEN parsed THEN regexp_extract(line, '{EVENT_PATTERN_SQL}', 2) END AS level,
+    CASE WHEN parsed THEN regexp_extract(line, '{EVENT_PATTERN_SQL}', 3) END AS content
+  FROM (SELECT *, regexp_matches(line, '{EVENT_PATTERN_SQL}') AS parsed FROM lines)
+)"""
+
+# Catalog templates as RE2 patterns: metacharacters escaped, each <*> a run of non-space.
+TEMPLATES_SQL = r"""
+templates AS (
+  SELECT priority, template_id, template,
+         replace(
+           regexp_replace(template, '([\\.\[\]{}()*+?^$|])', '\\\1', 'g'),
+           '<\*>', '[^ \t\n\x0B\f\r]+') AS rx
+  FROM log_templates
+)"""
+
+# Parsed lines with their winning template.
+CLASSIFIED_SQL = EVENTS_SQL + "," + TEMPLATES_SQL + """,
+classified AS (
+  SELECT e.*, coalesce(m.template_id, 'OTHER') AS template_id, m.template AS template
+  FROM events e
+  LEFT JOIN (
+    SELECT e2.line_key, arg_min(t.template_id, t.priority) AS template_id,
+           arg_min(t.template, t.priority) AS template
+    FROM events e2 JOIN templates t ON regexp_full_match(e2.content, t.rx)
+    WHERE e2.parsed GROUP BY e2.line_key
+  ) m USING (line_key)
+  WHERE e.parsed
+)"""
+
+TIME_PARTS_SQL = r"([A-Za-z]+) ([A-Za-z]+) ([0-9]{2}) ([0-9]{2}):[0-9]{2}:[0-9]{2} [0-9]{4}"
+
+# Parsed lines with time parts.
+PARTS_SQL = EVENTS_SQL + f""",
+parts AS (
+  SELECT *, regexp_extract(time_text, '{TIME_PARTS_SQL}', 1) AS weekday,
+         regexp_extract(time_text, '{TIME_PARTS_SQL}', 2) AS month,
+         regexp_extract(time_text, '{TIME_PARTS_SQL}', 3) AS day,
+         regexp_extract(time_text, '{TIME_PARTS_SQL}', 4) AS hour
+  FROM events WHERE parsed AND regexp_matches(time_text, '{TIME_PARTS_SQL}')
+)"""
+
+_EVENT_TIME_SHAPE = (
+    r"(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
+    r"[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [0-9]{4}"
+)
+
+# Event time of a time text (a SQL expression over time_text).
+EVENT_TIME_SQL = (
+    f"CASE WHEN regexp_full_match(time_text, '{_EVENT_TIME_SHAPE}') "
+    "AND substr(time_text, 18, 2) <= '59' "
+    "THEN try_strptime(substr(time_text, 5), '%b %d %H:%M:%S %Y') END"
+)
+
+# Parsed, classified lines with an event time.
+TIMED_SQL = CLASSIFIED_SQL + f""",
+timed AS (
+  SELECT * FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM classified)
+  WHERE event_time IS NOT NULL
+)"""
+
+# Words of a text column t, one row per occurrence (a FROM-clause fragment over `src`).
+WORDS_SQL = r"""
+tokens AS (
+  SELECT src.*, unnest(string_split_regex(src.t, '[ \t\n\r\f]+')) AS token FROM src
+),
+words AS (
+  SELECT * FROM (
+    SELECT *, lower(
+      -- Full Unicode lowercasing, as Spark's lower does: dotted capital I keeps its dot as a
+      -- combining mark, and a capital sigma ending a word becomes the final form.
+      regexp_replace(replace(regexp_replace(token, '^\p{P}+|\p{P}+$', '', 'g'), 'İ', 'i̇'),
+                     '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g')) AS word FROM tokens
+    WHERE token <> ''
+  ) WHERE word <> '' AND NOT (regexp_matches(word, '^\p{Nd}') AND unicode(word) <= 65535)
+)"""

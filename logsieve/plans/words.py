@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsieve.operators import words
 from logsieve.operators.lines import one_per_line
-from logsieve.plans.views import parsed_lines
+from logsieve.plans.views import EVENTS_SQL, LINES_SQL, WORDS_SQL, parsed_lines
 from logsieve.sources import sinks
 from logsieve.sources.tables import documents, log_lines
 
@@ -73,3 +73,27 @@ def word_count_documents(spark: SparkSession, root: str) -> DataFrame:
     """Word counts over every document text; repeated documents count again."""
     texts = documents(spark, root).select(F.col("text"))
     return words.count_words(texts, "text")
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+_LINE_WORDS = "WITH " + LINES_SQL + ", src AS (SELECT line_key, line AS t FROM lines)," + WORDS_SQL
+
+WORD_COUNT_SQL = _LINE_WORDS + """
+SELECT word, count(*) AS n FROM words GROUP BY word"""
+
+TOP_WORDS_SQL = _LINE_WORDS + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, encode(word)) AS INTEGER) AS rank, word, n
+FROM (SELECT word, count(*) AS n FROM words GROUP BY word)
+QUALIFY rank <= 100"""
+
+DISTINCT_WORD_COUNT_SQL = _LINE_WORDS + """
+SELECT count(*) AS occurrences, count(DISTINCT word) AS distinct_words FROM words"""
+
+WORD_COUNT_BY_LEVEL_SQL = (
+    "WITH " + EVENTS_SQL + ", src AS (SELECT level, line AS t FROM events WHERE parsed),"
+    + WORDS_SQL + """
+SELECT level, word, count(*) AS n FROM words GROUP BY level, word"""
+)
+
+WORD_COUNT_DOCUMENTS_SQL = "WITH src AS (SELECT text AS t FROM documents WHERE text IS NOT NULL)," + WORDS_SQL + """
+SELECT word, count(*) AS n FROM words GROUP BY word"""
