@@ -58,6 +58,20 @@ class Template:
     def regex(self) -> str:
         return template_regex(self.template)
 
+    def matches(self, content: Column) -> Column:
+        """Whether the whole content matches. A template without wildcards is an equality
+        test; otherwise its literal head and tail are checked before the regex runs, so most
+        contents are rejected without it."""
+        pieces = self.template.split(WILDCARD)
+        if len(pieces) == 1:
+            return content == F.lit(self.template)
+        test = content.rlike(self.regex)
+        if pieces[-1]:
+            test = content.endswith(pieces[-1]) & test
+        if pieces[0]:
+            test = content.startswith(pieces[0]) & test
+        return test
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -94,7 +108,7 @@ class Catalog:
     def _first_match(self, content: Column, value) -> Column | None:
         chain = None
         for t in self.templates:
-            test = content.rlike(t.regex)
+            test = t.matches(content)
             chain = F.when(test, value(t)) if chain is None else chain.when(test, value(t))
         return chain
 
@@ -105,36 +119,36 @@ class Catalog:
         chosen = F.lit(OTHER) if chain is None else chain.otherwise(F.lit(OTHER))
         return F.when(content.isNotNull(), chosen)
 
-    def match(self, content: Column | str) -> Column:
-        """Struct ``(priority, template_id, template, pattern)`` of the winner, ``pattern``
-        being the template as the original text layout prints it. For no match: template_id
-        ``OTHER``, pattern ``.*`` and null priority and template. Null for null content."""
+    def priority(self, content: Column | str) -> Column:
+        """Priority of the first matching template; null when none matches."""
         content = F.col(content) if isinstance(content, str) else content
-
-        def row(t: Template) -> Column:
-            return F.struct(
-                F.lit(t.priority).alias("priority"),
-                F.lit(t.template_id).alias("template_id"),
-                F.lit(t.template).alias("template"),
-                F.lit(escaped_template(t.template)).alias("pattern"),
-            )
-
-        other = F.struct(
-            F.lit(None).cast("int").alias("priority"),
-            F.lit(OTHER).alias("template_id"),
-            F.lit(None).cast("string").alias("template"),
-            F.lit(".*").alias("pattern"),
-        )
-        chain = self._first_match(content, row)
-        chosen = other if chain is None else chain.otherwise(other)
-        return F.when(content.isNotNull(), chosen)
+        chain = self._first_match(content, lambda t: F.lit(t.priority))
+        return F.lit(None).cast("int") if chain is None else chain
+
+    def lookup(self, priority: Column, field: str) -> Column:
+        """``template_id``, ``template`` or ``pattern`` (the escaped text the original layout
+        prints, ``.*`` for OTHER) of a winning priority; an integer CASE, no regex."""
+        def value(t: Template) -> str:
+            if field == "template_id":
+                return t.template_id
+            if field == "template":
+                return t.template
+            return escaped_template(t.template)
+
+        missing = {"template_id": F.lit(OTHER), "template": F.lit(None).cast("string"),
+                   "pattern": F.lit(".*")}[field]
+        chain = None
+        for t in self.templates:
+            test = priority == F.lit(t.priority)
+            chain = F.when(test, F.lit(value(t))) if chain is None else chain.when(test, F.lit(value(t)))
+        return missing if chain is None else chain.otherwise(missing)
 
     def all_matches(self, content: Column | str) -> Column:
         """Array of the priorities of every template matching the content, ascending."""
         content = F.col(content) if isinstance(content, str) else content
         if not self.templates:
             return F.array().cast("array<int>")
-        flags = [F.when(content.rlike(t.regex), F.lit(t.priority)) for t in self.templates]
+        flags = [F.when(t.matches(content), F.lit(t.priority)) for t in self.templates]
         return F.filter(F.array(*flags), lambda p: p.isNotNull())
 
     def frame(self, spark) -> DataFrame:

@@ -55,6 +55,17 @@ def time_parts(time_text: Column | str) -> Column:
     )
 
 
+def time_parts_of_run(run: Column) -> list[Column]:
+    """``weekday, month, day, hour`` columns of a non-null time-shaped run."""
+    pieces = F.split(run, " ")
+    return [
+        F.try_element_at(pieces, F.lit(1)).alias("weekday"),
+        F.try_element_at(pieces, F.lit(2)).alias("month"),
+        F.try_element_at(pieces, F.lit(3)).alias("day"),
+        F.substring(F.try_element_at(pieces, F.lit(4)), 1, 2).alias("hour"),
+    ]
+
+
 def event_time(time_text: Column | str) -> Column:
     """``timestamp_ntz`` of a well-formed, real time text; null otherwise.
 

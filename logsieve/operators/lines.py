@@ -17,8 +17,14 @@ from logsieve.session import checkpoint_root
 
 
 def one_per_line(frame: DataFrame) -> DataFrame:
-    """Keep one row per ``line_key`` of a frame whose columns agree across copies."""
-    return frame.dropDuplicates(["line_key"])
+    """Keep one row per ``line_key`` of a frame whose columns agree across copies.
+
+    Copies agree on every column except ``ingested_at``, so over columns derived from the rest
+    a plain ``distinct`` keeps exactly one row per line_key. Unlike ``dropDuplicates``, whose
+    ``first()`` buffers force a sort-based aggregate for strings, it runs as a hash aggregate
+    with no buffers, and its partial phase drops copies before the shuffle.
+    """
+    return frame.distinct()
 
 
 def line_view(log_lines: DataFrame, *columns: Column | str, **named: Column) -> DataFrame:
@@ -35,11 +41,7 @@ def parsed_view(log_lines: DataFrame, *columns: Column | str, **named: Column) -
 
 def dedupe_lines(log_lines: DataFrame) -> DataFrame:
     """One row per physical line with its first and last arrival and its number of copies."""
-    return log_lines.groupBy("line_key").agg(
-        F.any_value("host").alias("host"),
-        F.any_value("file_path").alias("file_path"),
-        F.any_value("line_no").alias("line_no"),
-        F.any_value("line").alias("line"),
+    return log_lines.groupBy("line_key", "host", "file_path", "line_no", "line").agg(
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.count(F.lit(1)).alias("copies"),

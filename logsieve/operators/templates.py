@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.parsing import event_columns
 from logsieve.functions.templates import OTHER, Catalog
-from logsieve.operators.lines import one_per_line
 
 
 def classify_events(events: DataFrame, catalog: Catalog, content: str = "content") -> DataFrame:
@@ -20,30 +18,10 @@ def classify_events(events: DataFrame, catalog: Catalog, content: str = "content
 
 def attach_template_text(events: DataFrame, catalog: Catalog, content: str = "content") -> DataFrame:
     """Add ``template_id`` and ``template``, the catalog text of the winner (null for OTHER)."""
-    match = catalog.match(F.col(content))
-    return events.withColumn("template_id", match["template_id"]).withColumn(
-        "template", match["template"]
-    )
-
-
-def classified_view(log_lines: DataFrame, catalog: Catalog, *columns, **named) -> DataFrame:
-    """One row per parsed line with its event fields, ``template_id`` and extra columns.
-
-    Parsing and classification run on every copy before the dedupe; the shuffle on line_key
-    then carries only the selected columns.
-    """
-    fields = event_columns("line")
-    return one_per_line(
-        log_lines.where(fields["parsed"]).select(
-            "line_key",
-            *columns,
-            fields["time_text"].alias("time_text"),
-            fields["level"].alias("level"),
-            fields["content"].alias("content"),
-            catalog.template_id(fields["content"]).alias("template_id"),
-            *[expr.alias(name) for name, expr in named.items()],
-        )
-    )
+    winner = events.withColumn("_priority", catalog.priority(F.col(content)))
+    return winner.withColumn(
+        "template_id", F.when(F.col(content).isNotNull(), catalog.lookup(F.col("_priority"), "template_id"))
+    ).withColumn("template", catalog.lookup(F.col("_priority"), "template")).drop("_priority")
 
 
 def template_count(classified: DataFrame) -> DataFrame:

@@ -28,11 +28,11 @@ def attach_template_text(spark: SparkSession, root: str) -> DataFrame:
     """Every parsed line with its template id and the template's catalog text."""
     cat = catalog(spark, root)
     copies = event_copies(log_lines(spark, root))
-    match = cat.match(F.col("content"))
-    return one_per_line(
-        copies.select(
-            "line_key", match["template_id"].alias("template_id"), match["template"].alias("template")
-        )
+    winners = one_per_line(copies.select("line_key", cat.priority(F.col("content")).alias("_p")))
+    return winners.select(
+        "line_key",
+        cat.lookup(F.col("_p"), "template_id").alias("template_id"),
+        cat.lookup(F.col("_p"), "template").alias("template"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logsieve.functions.parsing import EVENT_PATTERN, client_address, event_columns, is_parsed
 from logsieve.functions.templates import Catalog
-from logsieve.functions.timeparts import event_time, time_parts
+from logsieve.functions.timeparts import TIME_PARTS_PATTERN, event_time, time_parts_of_run
 from logsieve.operators.lines import one_per_line
 
 # Derived fields a view can provide besides the raw log_lines columns.
@@ -43,23 +43,27 @@ def event_copies(
     if catalog is not None:
         frame = frame.withColumn("template_id", catalog.template_id(F.col("content")))
     if timed:
-        frame = frame.withColumn("event_time", event_time(F.col("time_text"))).where(
-            F.col("event_time").isNotNull()
-        )
+        frame = keep_present(frame, "event_time", event_time(F.col("time_text")))
     if with_parts:
-        frame = (
-            frame.withColumn("_parts", time_parts(F.col("time_text")))
-            .where(F.col("_parts").isNotNull())
-            .select("*", "_parts.weekday", "_parts.month", "_parts.day", "_parts.hour")
-            .drop("_parts")
-        )
+        run = F.regexp_extract(F.col("time_text"), TIME_PARTS_PATTERN, 0)
+        # A match is never empty, so '' means no match.
+        frame = frame.select("*", F.explode(F.array_remove(F.array(run), "")).alias("_run"))
+        frame = frame.select("*", *time_parts_of_run(F.col("_run"))).drop("_run")
     if with_client:
-        frame = frame.withColumn("client", client_address(F.col("content"))).where(
-            F.col("client").isNotNull()
-        )
+        frame = keep_present(frame, "client", client_address(F.col("content")))
     return frame
 
 
+def keep_present(frame: DataFrame, name: str, expr) -> DataFrame:
+    """Add ``expr`` as column ``name`` and drop the rows where it is null.
+
+    A plain filter on a computed column is pushed below the projection by the optimizer and
+    the expression is then evaluated twice, once in the filter and once in the projection.
+    Exploding a zero- or one-element array evaluates it once and drops the null rows.
+    """
+    return frame.select("*", F.explode(F.array_compact(F.array(expr))).alias(name))
+
+
 def _without_key(columns) -> list:
     return [c for c in columns if not (isinstance(c, str) and c == "line_key")]
 
