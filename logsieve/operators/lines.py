@@ -16,14 +16,23 @@ from logsieve.functions.parsing import EVENT_PATTERN, event_columns, is_parsed
 from logsieve.session import checkpoint_root
 
 
+# Columns that a copy may lack (null) while another copy of the same line carries them.
+LOCATION_COLUMNS = ("file_path", "line_no")
+
+
 def one_per_line(frame: DataFrame) -> DataFrame:
-    """Keep one row per ``line_key`` of a frame whose columns agree across copies.
+    """Keep one row per ``line_key``.
 
-    Copies agree on every column except ``ingested_at``, so over columns derived from the rest
-    a plain ``distinct`` keeps exactly one row per line_key. Unlike ``dropDuplicates``, whose
+    Copies agree on the line text and host, so over columns derived from those a plain
+    ``distinct`` keeps exactly one row per line_key. Unlike ``dropDuplicates``, whose
     ``first()`` buffers force a sort-based aggregate for strings, it runs as a hash aggregate
-    with no buffers, and its partial phase drops copies before the shuffle.
+    with no buffers, and its partial phase drops copies before the shuffle. A copy may miss its
+    file path or position, so frames carrying those group by line_key and keep the non-null
+    value (the largest, should copies ever disagree).
     """
+    if any(c in frame.columns for c in LOCATION_COLUMNS):
+        others = [c for c in frame.columns if c != "line_key"]
+        return frame.groupBy("line_key").agg(*[F.max(c).alias(c) for c in others])
     return frame.distinct()
 
 
@@ -41,7 +50,8 @@ def parsed_view(log_lines: DataFrame, *columns: Column | str, **named: Column) -
 
 def dedupe_lines(log_lines: DataFrame) -> DataFrame:
     """One row per physical line with its first and last arrival and its number of copies."""
-    return log_lines.groupBy("line_key", "host", "file_path", "line_no", "line").agg(
+    return log_lines.groupBy("line_key").agg(
+        *[F.max(c).alias(c) for c in ("host", "file_path", "line_no", "line")],
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.count(F.lit(1)).alias("copies"),

@@ -23,7 +23,10 @@ def consecutive_pairs(
     Returns ``(*group, key, prev, value)`` for every row that has a predecessor.
     """
     blocked = rows.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
-    inner = Window.partitionBy(*group, "_block").orderBy(order)
+    # Equal positions (which a clean file never has) are ordered by key, so runs are stable;
+    # rows without a position come last.
+    position = F.struct(F.col(order).isNull(), F.col(order), F.col(key))
+    inner = Window.partitionBy(*group, "_block").orderBy(F.col(order).asc_nulls_last(), key)
     within = (
         blocked.select(*group, key, value, F.lag(value).over(inner).alias("prev"),
                        F.row_number().over(inner).alias("_rn"))
@@ -31,11 +34,11 @@ def consecutive_pairs(
         .select(*group, key, "prev", value)
     )
     edges = blocked.groupBy(*group, "_block").agg(
-        F.min_by(F.col(value), F.col(order)).alias("_first"),
-        F.min_by(F.col(key), F.col(order)).alias("_first_key"),
-        F.max_by(F.col(value), F.col(order)).alias("_last"),
+        F.min_by(F.col(value), position).alias("_first"),
+        F.min_by(F.col(key), position).alias("_first_key"),
+        F.max_by(F.col(value), position).alias("_last"),
     )
-    across = Window.partitionBy(*group).orderBy("_block")
+    across = Window.partitionBy(*group).orderBy(F.col("_block").asc_nulls_last())
     crossing = (
         edges.select(*group, "_first", "_first_key", F.lag("_last").over(across).alias("prev"))
         .where(F.col("prev").isNotNull())

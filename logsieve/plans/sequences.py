@@ -34,7 +34,7 @@ def next_template_model(spark: SparkSession, root: str, threshold: float = 0.05)
 # Reference SQL (DuckDB) for the job above, over views named after the tables.
 TEMPLATE_TRANSITION_COUNTS_SQL = "WITH " + CLASSIFIED_SQL + """
 SELECT from_id, to_id, count(*) AS n FROM (
-  SELECT lag(template_id) OVER (PARTITION BY host, file_path ORDER BY line_no) AS from_id,
+  SELECT lag(template_id) OVER (PARTITION BY host, file_path ORDER BY line_no, line_key) AS from_id,
          template_id AS to_id
   FROM classified WHERE file_path IS NOT NULL)
 WHERE from_id IS NOT NULL GROUP BY from_id, to_id"""
