@@ -117,5 +117,14 @@ def test_analyze_logs_modes(spark, tmp_path):
         raise AssertionError("expected a failure on existing output")
     except FileExistsError:
         pass
+    folder = os.path.join(out, "LogStructuring")
+
+    def document() -> list[str]:
+        parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+        return "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in parts).splitlines()
+
+    before = document()
     again = {r.output: r.records for r in structured.analyze_logs(spark, root, out, "overwrite").collect()}
     assert again == counts
+    assert document() == before and before[0].startswith("LineId,")
+    assert [name for name in os.listdir(out) if name.startswith("_staging")] == []
