@@ -25,7 +25,8 @@ from logsieve.functions.templates import Catalog
 from logsieve.functions.timeparts import event_time, time_parts
 from logsieve.functions.words import words
 from logsieve.operators.timeline import hour_start, unpivot_time_features
-from logsieve.sources.tables import SCHEMAS, LOG_LINES
+from logsieve.session import path_exists
+from logsieve.sources.tables import LOG_LINES, SCHEMAS
 
 
 def log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -212,11 +213,13 @@ def stream_burst_alerts(
     spark: SparkSession, landing: str, checkpoint: str, sink: str, threshold: int = 50
 ) -> DataFrame:
     """One alert per host-hour whose distinct error lines reach ``threshold``, late lines
-    included.
+    included; returns each alert with its final count.
 
-    State: seen line keys and one running count per host-hour. Each batch writes, for every
-    host-hour at or above the threshold that it updated, the running count and whether this
-    batch crossed the threshold; the final count of an alert is its largest running count.
+    State: seen line keys and one running count per host-hour. Each batch writes the host-hours
+    that reached the threshold for the first time to ``<sink>/alerts`` (checked against the
+    alerts of earlier batches, a table as small as the number of alerts) and the running counts
+    of alerted host-hours to ``<sink>/counts``. A replayed batch ignores its own earlier output,
+    so it writes the same rows again.
     """
     line = F.col("line")
     fields = event_columns("line")
@@ -229,12 +232,22 @@ def stream_burst_alerts(
         .groupBy("host", hour_start().alias("window_start"))
         .agg(F.count(F.lit(1)).alias("n_error"))
     )
-    alerts_root = f"{sink}/alerts"
+    alerts_root, counts_root = f"{sink}/alerts", f"{sink}/counts"
+    alert_schema = "host string, window_start timestamp_ntz, n_error bigint, batch_id int"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("n_error") >= threshold).write.mode("overwrite").parquet(
-            f"{alerts_root}/batch_id={batch_id}"
-        )
+        reached = batch.where(F.col("n_error") >= threshold)
+        if path_exists(spark, alerts_root):
+            raised = (
+                spark.read.schema(alert_schema).parquet(alerts_root)
+                .where(F.col("batch_id") < batch_id)
+                .select("host", "window_start")
+            )
+            fresh = reached.join(raised, ["host", "window_start"], "left_anti")
+        else:
+            fresh = reached
+        fresh.write.mode("overwrite").parquet(f"{alerts_root}/batch_id={batch_id}")
+        reached.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
 
     query = (
         errors.writeStream.outputMode("update")
@@ -244,20 +257,18 @@ def stream_burst_alerts(
         .start()
     )
     query.awaitTermination()
-    updates = spark.read.schema(
-        "host string, window_start timestamp_ntz, n_error bigint, batch_id int"
-    ).parquet(alerts_root)
-    return updates.groupBy("host", "window_start").agg(F.max("n_error").alias("n_error"))
+    alerts = spark.read.schema(alert_schema).parquet(alerts_root).select("host", "window_start")
+    counts = spark.read.schema(alert_schema).parquet(counts_root).groupBy("host", "window_start").agg(
+        F.max("n_error").alias("n_error")
+    )
+    return alerts.join(counts, ["host", "window_start"])
 
 
-def first_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """Each alert once, as first raised: the batch where its host-hour crossed the threshold."""
-    updates = spark.read.schema(
+def raised_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Alerts as raised, once each, with the batch that raised them and the count then."""
+    return spark.read.schema(
         "host string, window_start timestamp_ntz, n_error bigint, batch_id int"
     ).parquet(f"{sink}/alerts")
-    return updates.groupBy("host", "window_start").agg(
-        F.min("batch_id").alias("batch_id"), F.min("n_error").alias("n_error")
-    )
 
 
 # --- Event-time windows -----------------------------------------------------------------------

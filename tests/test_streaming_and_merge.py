@@ -86,3 +86,19 @@ def test_merge_is_idempotent_in_any_order(spark, tmp_path):
     assert rows[1].copies == 2 and rows[1].first_ingested_at == T0
     assert rows[2].copies == 2 and rows[2].first_ingested_at == T0 + dt.timedelta(seconds=1)
     assert rows[4].template_id == "OTHER" and rows[3].parsed is False
+
+
+def test_burst_alerts_raised_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    burst = [
+        (100 + i, "h", "/f", 10 + i, T0 + dt.timedelta(minutes=i),
+         f"[Mon Jul 01 05:{i:02d}:00 2024] [error] disk full on /dev/sd{i}")
+        for i in range(6)
+    ]
+    _land(spark, landing, burst[:3], "slice=0000")
+    _land(spark, landing, burst[3:], "slice=0001")
+    _land(spark, landing, burst[:2], "slice=0002")  # copies arriving again
+    sink = str(tmp_path / "sink")
+    rows = jobs.stream_burst_alerts(spark, landing, str(tmp_path / "ck"), sink, threshold=2).collect()
+    assert [(r.host, r.window_start, r.n_error) for r in rows] == [("h", dt.datetime(2024, 7, 1, 5), 6)]
+    assert jobs.raised_alerts(spark, sink).count() == 1
