@@ -21,6 +21,7 @@ from logsieve.operators.hosts import PIVOT_LEVELS
 
 
 def feature_names(catalog: Catalog) -> list[str]:
+    """Feature column names: one per catalog template plus OTHER, per pooled level, and all lines."""
     templates = [f"t_{i}" for i in range(len(catalog.templates) + 1)]
     return templates + [f"lvl_{name}" for name in PIVOT_LEVELS] + ["lvl_other", "lines"]
 
@@ -51,6 +52,7 @@ def _log_scaled(frame: DataFrame, names: list[str]) -> DataFrame:
 
 
 def classifier_pipeline(names: list[str]) -> Pipeline:
+    """Assemble the log-scaled counts, standardize them and fit a logistic regression."""
     assembler = VectorAssembler(inputCols=[f"log_{n}" for n in names], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
     model = LogisticRegression(

@@ -71,6 +71,7 @@ def filter_parsed(events: DataFrame) -> DataFrame:
 # Line order: file path in byte order, then position; lines that came without a file (syslog)
 # come last, by line_key. line_key also breaks ties between hosts writing equal paths.
 def line_order() -> tuple[Column, ...]:
+    """File order of lines: path in byte order, then position; pathless lines last, by key."""
     return (
         F.col("file_path").asc_nulls_last(),
         F.col("line_no").asc_nulls_last(),

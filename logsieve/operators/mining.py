@@ -25,6 +25,7 @@ CONTENT_SEPARATORS = "[ \t\n\x0B\f\r]+"
 
 
 def masked_tokens(content: F.Column) -> F.Column:
+    """Tokens of a content with every digit-bearing token replaced by the wildcard."""
     tokens = F.filter(F.split(content, CONTENT_SEPARATORS), lambda t: t != F.lit(""))
     return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(t))
 

@@ -48,6 +48,7 @@ def consecutive_pairs(
 
 
 def transition_counts(pairs: DataFrame, value: str = "template_id") -> DataFrame:
+    """Pairs per (previous template, template)."""
     return pairs.groupBy(F.col("prev").alias("from_id"), F.col(value).alias("to_id")).agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -30,6 +30,7 @@ def template_count(classified: DataFrame) -> DataFrame:
 
 
 def level_by_template(classified: DataFrame) -> DataFrame:
+    """Parsed lines per (template, level)."""
     return classified.groupBy("template_id", "level").agg(F.count(F.lit(1)).alias("n"))
 
 

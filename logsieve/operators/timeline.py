@@ -86,6 +86,7 @@ def hour_start(event_time: str = "event_time"):
 
 
 def hourly_level_series(timed: DataFrame) -> DataFrame:
+    """Event time truncated to its clock hour, as timestamp_ntz."""
     """Lines per (clock hour, level); hours without lines have no row."""
     return (
         timed.groupBy(hour_start().alias("window_start"), "level")

@@ -12,6 +12,7 @@ from logsieve.sources.tables import catalog, log_lines, window_labels
 
 
 def host_hour_features(spark: SparkSession, root: str) -> DataFrame:
+    """One feature row per (host, clock hour) holding timed parsed lines."""
     cat = catalog(spark, root)
     timed = parsed_lines(
         log_lines(spark, root), "host", "event_time", "level", "template_id", catalog=cat, timed=True

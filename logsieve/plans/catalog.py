@@ -37,24 +37,29 @@ def attach_template_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def template_count(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines per winning template, OTHER included."""
     return templates.template_count(_classified(spark, root))
 
 
 def level_by_template(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines per (template, level)."""
     return templates.level_by_template(_classified(spark, root, "level"))
 
 
 def content_length_by_template(spark: SparkSession, root: str) -> DataFrame:
+    """Count, shortest, longest and mean content length (code points) per template."""
     return templates.content_length_by_template(
         _classified(spark, root, "content").select("template_id", "content")
     )
 
 
 def first_last_seen_template(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest event time, hosts and lines per template."""
     return templates.first_last_seen(_classified(spark, root, "host", "event_time", timed=True))
 
 
 def template_coverage_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """Per host, the share of parsed lines that a catalog template recognises."""
     return templates.template_coverage_by_host(_classified(spark, root, "host"))
 
 
@@ -73,11 +78,13 @@ def _matched(spark: SparkSession, root: str):
 
 
 def unused_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows that win no line, with the lines they would match ignoring priority."""
     cat, matched = _matched(spark, root)
     return templates.unused_templates(matched, cat)
 
 
 def template_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Lines matched by several templates, per (winner, shadowed template)."""
     cat, matched = _matched(spark, root)
     return templates.template_overlap(matched, cat)
 

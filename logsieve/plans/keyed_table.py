@@ -57,6 +57,7 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def read_state(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest complete snapshot of the table, or None before the first merge."""
     versions = _versions(spark, table)
     if not versions:
         return None

@@ -36,14 +36,17 @@ def write_count_report(
 
 
 def level_count_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines per (host, level)."""
     return hosts.level_count(parsed_lines(log_lines(spark, root), "host", "level"), "host")
 
 
 def host_level_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Per host, error, notice, warn and other-level counts as columns."""
     return hosts.host_level_pivot(parsed_lines(log_lines(spark, root), "host", "level"))
 
 
 def rank_hosts_by_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts dense-ranked by their error lines."""
     return hosts.rank_hosts_by_errors(parsed_lines(log_lines(spark, root), "host", "level"))
 
 

@@ -49,10 +49,12 @@ def sort_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_feature_count_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """The four time histograms per host."""
     return timeline.time_feature_count(_parts(spark, root, "host"), "host")
 
 
 def peak_hour_per_host(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's busiest hour label(s) of the day."""
     return timeline.peak_hour_per_host(_parts(spark, root, "host"))
 
 
@@ -61,14 +63,17 @@ def _timed(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 def hourly_level_series(spark: SparkSession, root: str) -> DataFrame:
+    """Timed lines per (clock hour, level)."""
     return timeline.hourly_level_series(_timed(spark, root))
 
 
 def daily_error_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: lines, error lines, error share and its trailing 7-day share."""
     return timeline.daily_error_trend(_timed(spark, root))
 
 
 def burst_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Host-hours whose error lines exceed the host's mean by three standard deviations."""
     return timeline.burst_windows(_timed(spark, root, "host"))
 
 

@@ -54,18 +54,22 @@ def word_count_by_level(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words with their ranks."""
     return words.top_words(word_counts(spark, root), k)
 
 
 def distinct_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Total word occurrences and distinct words."""
     return words.distinct_word_count(word_counts(spark, root))
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct words (within about 5%)."""
     return words.approx_distinct_words(words.word_occurrences(_raw_lines(spark, root), "line"))
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words holding at least 1% of all occurrences, with counts."""
     return words.approx_top_words(words.word_occurrences(_raw_lines(spark, root), "line"))
 
 

@@ -30,10 +30,12 @@ SCHEMAS = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` under ``root``, with its fixed schema when it is a log table."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -41,10 +43,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped copies of raw log lines."""
     return read_table(spark, root, LOG_LINES)
 
 
 def log_templates(spark: SparkSession, root: str) -> DataFrame:
+    """The message template catalog."""
     return read_table(spark, root, LOG_TEMPLATES)
 
 
@@ -54,12 +58,15 @@ def catalog(spark: SparkSession, root: str) -> Catalog:
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of report files saved by earlier runs."""
     return read_table(spark, root, REPORT_LINES)
 
 
 def window_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts on labelled host-hours."""
     return read_table(spark, root, WINDOW_LABELS)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    """Document texts."""
     return read_table(spark, root, DOCUMENTS)
