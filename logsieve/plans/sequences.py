@@ -24,11 +24,11 @@ def template_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_template_model(spark: SparkSession, root: str, threshold: float = 0.05) -> DataFrame:
-    """Lines whose template follows its predecessor with probability below ``threshold``
-    under a first-order model learned from all files."""
-    pairs = _pairs(spark, root)
-    model = sequences.next_template_model(sequences.transition_counts(pairs))
-    return sequences.flag_unlikely(pairs, model, threshold)
+    """Every line with a predecessor in its file, the probability of its template after the
+    two (or, for rare contexts, one) templates before it under a model learned from all files,
+    and whether that probability is below ``threshold``."""
+    pairs = sequences.with_second_previous(_pairs(spark, root))
+    return sequences.flag_unlikely(sequences.next_template_model(pairs), threshold)
 
 
 # Reference SQL (DuckDB) for the job above, over views named after the tables.
