@@ -2,11 +2,13 @@
 
 The method follows the usual log-parsing heuristics, as grouped aggregations:
 
-1. Split each content into tokens and mask every token that holds a digit (``<*>``), so most
-   variable fields disappear at once. Identical masked token lists form the first clusters.
-2. Clusters with the same token count and the same first token are one group. A position
-   where the clusters of a group take more than ``max_values`` different tokens is a variable
-   field: it becomes ``<*>`` for the whole group, and clusters that now agree merge.
+1. Split each content into tokens and, inside each token, replace every run that holds a digit
+   (bounded by brackets, braces, parentheses, commas, semicolons and quotes) by ``<*>``, so most
+   variable fields disappear at once while ``[client <*>]`` or ``(size <*>)`` keep their
+   punctuation. Identical masked token lists form the first clusters.
+2. Clusters with the same token count and the same first two literal tokens are one group. A
+   position where the clusters of a group take more than ``max_values`` different tokens is a
+   variable field: it becomes ``<*>`` for the whole group, and clusters that now agree merge.
 3. Step 2 repeats for ``rounds`` rounds or until nothing changes.
 
 Every step is a partial-then-final aggregation over clusters, never over a whole group of
@@ -24,10 +26,14 @@ from logsieve.functions.templates import WILDCARD
 CONTENT_SEPARATORS = "[ \t\n\x0B\f\r]+"
 
 
+# A run inside a token that holds a digit, bounded by bracketing and separating punctuation.
+VARIABLE_RUN = r"""[^()\[\]{},;"']*[0-9][^()\[\]{},;"']*"""
+
+
 def masked_tokens(content: F.Column) -> F.Column:
-    """Tokens of a content with every digit-bearing token replaced by the wildcard."""
+    """Tokens of a content with every digit-bearing run replaced by the wildcard."""
     tokens = F.filter(F.split(content, CONTENT_SEPARATORS), lambda t: t != F.lit(""))
-    return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), F.lit(WILDCARD)).otherwise(t))
+    return F.transform(tokens, lambda t: F.regexp_replace(t, VARIABLE_RUN, WILDCARD))
 
 
 def _merge(clusters: DataFrame) -> DataFrame:
@@ -47,14 +53,15 @@ def mine_templates(contents: DataFrame, max_values: int = 8, rounds: int = 3) ->
         )
     )
     for _ in range(rounds):
+        literal = F.filter("tokens", lambda t: ~t.contains(WILDCARD))
         keyed = clusters.withColumn("_len", F.size("tokens")).withColumn(
-            "_head", F.coalesce(F.try_element_at("tokens", F.lit(1)), F.lit(""))
+            "_head", F.array_join(F.slice(literal, 1, 2), " ")
         )
         variety = (
             keyed.select("_len", "_head", F.posexplode("tokens").alias("_pos", "_tok"))
             .groupBy("_len", "_head", "_pos")
             .agg(F.countDistinct("_tok").alias("_values"))
-            .where((F.col("_values") > max_values) & (F.col("_pos") > 0))
+            .where(F.col("_values") > max_values)
             .groupBy("_len", "_head")
             .agg(F.collect_set("_pos").alias("_wild"))
         )
