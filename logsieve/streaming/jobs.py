@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from logsieve.functions.parsing import EVENT_PATTERN, event_columns, is_parsed
 from logsieve.functions.templates import Catalog
 from logsieve.functions.timeparts import event_time, time_parts
-from logsieve.functions.words import words
 from logsieve.operators.timeline import hour_start, unpivot_time_features
+from logsieve.operators.words import count_words
 from logsieve.session import path_exists
 from logsieve.sources.tables import LOG_LINES, SCHEMAS
 
@@ -81,11 +81,7 @@ def _level_delta(batch: DataFrame, _: int) -> DataFrame:
 
 
 def _word_delta(batch: DataFrame, _: int) -> DataFrame:
-    return (
-        batch.select(F.explode(words(F.col("line"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return count_words(batch, "line")
 
 
 def _time_delta(batch: DataFrame, _: int) -> DataFrame:
