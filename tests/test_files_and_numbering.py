@@ -128,3 +128,15 @@ def test_analyze_logs_modes(spark, tmp_path):
     assert again == counts
     assert document() == before and before[0].startswith("LineId,")
     assert [name for name in os.listdir(out) if name.startswith("_staging")] == []
+
+
+def test_export_replaces_only_present_partitions(spark, tmp_path):
+    tables = _fixture_root(spark, str(tmp_path / "tables"))
+    out = str(tmp_path / "export")
+    first = {(r.host, r.event_date): r.n for r in structured.export_structured_by_day(spark, tables, out).collect()}
+    assert sum(first.values()) == 4 and (("h", None) in first)
+    # A second input for another host leaves the first host's partitions in place.
+    other = write_tables(spark, str(tmp_path / "other"), log_rows=[
+        (9, "g", "/f", 1, dt.datetime(2024, 1, 3), "[Wed Jan 03 00:00:00 2024] [error] new host")])
+    both = {(r.host, r.event_date): r.n for r in structured.export_structured_by_day(spark, other, out).collect()}
+    assert both == {**first, ("g", dt.date(2024, 1, 3)): 1}
