@@ -33,3 +33,20 @@ def test_small_blocks_match_one_window(spark):
     model = sequences.next_template_model(sequences.with_second_previous(small))
     # The sequence is periodic, so every line is certain under the two-template context.
     assert model.where(F.col("second_order")).agg(F.min("probability")).collect()[0][0] == 1.0
+
+
+def test_sessions_across_hours(spark):
+    import datetime as dt
+
+    from logsieve.operators.hosts import sessionize_client_events
+
+    t = dt.datetime(2024, 7, 1, 0, 50)
+    rows = [("c", "h1", t), ("c", "h2", t + dt.timedelta(seconds=1800)),
+            ("c", "h1", t + dt.timedelta(seconds=3601)), ("d", "h1", t)]
+    frame = spark.createDataFrame(rows, "client string, host string, event_time timestamp_ntz")
+    got = sorted(tuple(r) for r in sessionize_client_events(frame).collect())
+    assert got == [
+        ("c", 1, t, t + dt.timedelta(seconds=1800), 2, 2),
+        ("c", 2, t + dt.timedelta(seconds=3601), t + dt.timedelta(seconds=3601), 1, 1),
+        ("d", 1, t, t, 1, 1),
+    ]
