@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.templates import OTHER
@@ -71,6 +71,21 @@ def host_hour_template_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def template_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per event date and template: lines, and their share of that day's timed parsed lines.
+
+    A template whose share moves from one day to the next, or OTHER growing, shows the catalog
+    drifting from what the servers write, for example after a deployment. The share window
+    runs over one day's templates, a group bounded by the catalog size.
+    """
+    timed = _classified(spark, root, "event_time", timed=True)
+    daily = timed.groupBy(F.to_date("event_time").alias("day"), "template_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    total = F.sum("n").over(Window.partitionBy("day"))
+    return daily.select("day", "template_id", "n", (F.col("n") / total).alias("share"))
+
+
 def _matched(spark: SparkSession, root: str):
     cat = catalog(spark, root)
     contents = parsed_lines(log_lines(spark, root), "content")
@@ -185,3 +200,7 @@ o AS (SELECT line_key, host, content,
 SELECT signature, count(*) AS n, count(DISTINCT host) AS hosts,
        decode(min(encode(content))) AS example
 FROM o GROUP BY signature"""
+
+TEMPLATE_DAILY_SHARE_SQL = "WITH " + TIMED_SQL + """
+SELECT day, template_id, n, n / sum(n) OVER (PARTITION BY day) AS share
+FROM (SELECT CAST(event_time AS DATE) AS day, template_id, count(*) AS n FROM timed GROUP BY 1, 2)"""
