@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsieve.operators import timeline
 from logsieve.operators.timeline import report_key
@@ -77,6 +78,26 @@ def burst_windows(spark: SparkSession, root: str) -> DataFrame:
     return timeline.burst_windows(_timed(spark, root, "host"))
 
 
+def host_silent_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Clock hours without any timed line of a host, between that host's first and last hour.
+
+    A run of silent hours in an otherwise busy host points at a collector or server that stopped
+    shipping. Each host's span is expanded to its hours (a row count bounded by the time span)
+    and the hours seen are removed with an anti join on (host, hour).
+    """
+    seen = (
+        _timed(spark, root, "host")
+        .select("host", timeline.hour_start().alias("window_start"))
+        .distinct()
+    )
+    spans = seen.groupBy("host").agg(F.min("window_start").alias("_first"), F.max("window_start").alias("_last"))
+    hours = spans.select(
+        "host",
+        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("window_start"),
+    )
+    return hours.join(seen, ["host", "window_start"], "left_anti")
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 _FEATURES = "WITH " + PARTS_SQL + """,
 features AS (
@@ -128,3 +149,10 @@ h AS (SELECT host, date_trunc('hour', event_time) AS window_start,
 s AS (SELECT *, avg(n_error) OVER (PARTITION BY host) AS mean,
              stddev_pop(n_error) OVER (PARTITION BY host) AS stddev FROM h)
 SELECT host, window_start, n_error, mean, stddev FROM s WHERE n_error > mean + 3 * stddev"""
+
+HOST_SILENT_HOURS_SQL = "WITH " + TIMED_SQL + """,
+seen AS (SELECT DISTINCT host, date_trunc('hour', event_time) AS window_start FROM timed),
+spans AS (SELECT host, min(window_start) AS f, max(window_start) AS l FROM seen GROUP BY host),
+hours AS (SELECT host, unnest(generate_series(f, l, INTERVAL 1 HOUR)) AS window_start FROM spans)
+SELECT host, window_start FROM hours
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.host = hours.host AND s.window_start = hours.window_start)"""
