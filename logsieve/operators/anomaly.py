@@ -51,7 +51,7 @@ def _log_scaled(frame: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def classifier_pipeline(names: list[str]) -> Pipeline:
+def build_classifier(names: list[str]) -> Pipeline:
     """Assemble the log-scaled counts, standardize them and fit a logistic regression."""
     assembler = VectorAssembler(inputCols=[f"log_{n}" for n in names], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
@@ -68,7 +68,7 @@ def train_classifier(features: DataFrame, labels: DataFrame, catalog: Catalog) -
         labels.select("host", "window_start", F.col("anomalous").cast("double").alias("label")),
         ["host", "window_start"],
     )
-    return classifier_pipeline(names).fit(_log_scaled(labelled, names))
+    return build_classifier(names).fit(_log_scaled(labelled, names))
 
 
 def score(model: PipelineModel, features: DataFrame, catalog: Catalog) -> DataFrame:
