@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import byte_repeats, shingle_join
+from logsieve.llm import byte_repeats, passages, shingle_join
 from logsieve.sources.tables import read_table
 
 
@@ -20,3 +20,8 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Find passages of 50 words or more that documents share, exactly or nearly."""
+    return passages.near_duplicate_passages(spark, read_table(spark, root, "documents"))
