@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import byte_repeats, passages, shingle_join
+from logsieve.llm import byte_repeats, decontamination, passages, shingle_join
 from logsieve.sources.tables import read_table
 
 
@@ -25,3 +25,18 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Find passages of 50 words or more that documents share, exactly or nearly."""
     return passages.near_duplicate_passages(spark, read_table(spark, root, "documents"))
+
+
+def benchmark_text(spark: SparkSession, root: str) -> DataFrame:
+    """Count the words of each document that repeat ten words of a benchmark item."""
+    found = decontamination.find_benchmark_text(
+        spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
