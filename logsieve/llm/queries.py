@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.llm import byte_repeats, decontamination, passages, shingle_join
+from logsieve.llm import (
+    byte_repeats,
+    decontamination,
+    packed_tokens,
+    passages,
+    piece_tokens,
+    shingle_join,
+)
+from logsieve.session import scratch_path
 from logsieve.sources.tables import read_table
 
 
+def vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group the documents by similarity: doc_id, n_shingles, component_id."""
     return shingle_join.link_similar_documents(spark, read_table(spark, root, "documents"))
@@ -40,3 +58,40 @@ def benchmark_text(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as packed token ids, read them back and sum them up per document."""
+    path = scratch_path(spark, "token-ids")
+    docs = read_table(spark, root, "documents")
+    bits = packed_tokens.write_tokens(spark, docs, vocabulary("byte_bpe_50k.json"), path)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            sums = [zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in ids]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch.column("doc_id"),
+                    "start": batch.column("start"),
+                    "n_tokens": ids.value_lengths().cast(pa.int64()),
+                    "ids_crc32": pa.array(sums, pa.int64()),
+                }
+            )
+
+    return packed_tokens.read_tokens(spark, path, bits).mapInArrow(
+        summed, "doc_id long, start long, n_tokens long, ids_crc32 long"
+    )
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents to SentencePiece ids, decode them, and digest both per document."""
+    found = piece_tokens.encode_documents(
+        spark, read_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model")
+    )
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
