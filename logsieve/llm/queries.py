@@ -16,12 +16,31 @@ from logsieve.llm import (
     packed_tokens,
     passages,
     piece_tokens,
+    quality,
+    secrets,
     shingle_join,
+    toxicity,
+    url_filter,
 )
 from logsieve.session import scratch_path
 from logsieve.sources.tables import read_table
 
 
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+#: Advertising, betting and spam sites, under any of their top-level domains.
+BLOCKED_SITES = [
+    f"{name}.example.{domain}"
+    for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for domain in ("com", "net", "org")
+]
+
+
 def vocabulary(name: str) -> str:
     """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -95,3 +114,55 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measure all documents and say which pass the quality rules."""
+    judged = quality.judge_quality(read_table(spark, root, "documents"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *measures, "base_failed", "kept")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """List the secrets in all documents, by kind and place."""
+    docs = read_table(spark, root, "documents")
+    ratios = secrets.train_markov(secrets.labelled_strings(spark, docs))
+    found = secrets.find_secrets(docs.select("doc_id", "text"), ratios)
+    names = F.array(*map(F.lit, secrets.FORMS))
+
+    def joined(spans):
+        return F.array_join(
+            F.transform(
+                spans, lambda x: F.concat_ws(":", F.get(names, x["rank"]), x["start"], x["end"])
+            ),
+            ",",
+        )
+
+    def count(rank):
+        same = F.filter("secret_spans", lambda x: x["rank"] == rank)
+        return F.size(same).cast("long")
+
+    known = F.filter("secret_spans", lambda x: x["rank"] < 3)
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(joined(known), 256).alias("base_sha256"),
+        joined(F.col("secret_spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of the labels is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, root, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(read_table(spark, root, "documents"), labels)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge the URLs of all pages by rules and a list of blocked sites."""
+    return url_filter.judge_urls(spark, read_table(spark, root, "pages"), URL_RULES, BLOCKED_SITES)
