@@ -27,6 +27,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CLASSES = len(ALPHABET) + 1
 #: Least average log-likelihood ratio per pair of characters.
 MIN_RATIO = 0.7
+#: Added to the count of each pair, so that unseen ones keep a small probability.
+SMOOTHING = 0.05
 SAMPLE_TEXTS = 500
 SAMPLE_STRINGS = 2000
 
@@ -66,17 +68,12 @@ def train_markov(samples: DataFrame) -> list[float]:
     )
     # At most one row per pair of characters and class reaches the driver.
     counts = {(r.is_random, r.pair): r[2] for r in pairs.groupBy("is_random", "pair").count().collect()}
-    ratios = []
-    for first in range(CLASSES):
-        rows = [
-            [counts.get((kind, first * CLASSES + k), 0) + 0.5 for k in range(CLASSES)]
-            for kind in (True, False)
-        ]
-        totals = [sum(row) for row in rows]
-        ratios += [
-            math.log(a / totals[0]) - math.log(b / totals[1]) for a, b in zip(*rows, strict=True)
-        ]
-    return ratios
+    models = []
+    for kind in (True, False):
+        seen = [counts.get((kind, k), 0) + SMOOTHING for k in range(CLASSES * CLASSES)]
+        total = sum(seen)
+        models.append([math.log(x / total) for x in seen])
+    return [a - b for a, b in zip(*models, strict=True)]
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -20,11 +20,12 @@ GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 MAX_SAMPLE = 4000
-EPOCHS = 20
+EPOCHS = 12
 BATCH = 32
 RATE = 10.0
-#: N-grams in fewer training texts than this are left out.
+#: Training leaves out n-grams in fewer texts than this, or in more than this share of both kinds.
 MIN_TEXTS = 5
+MAX_SHARE = 0.2
 #: A few words decide about texts of hundreds, so averages are small; this brings them to scale.
 SCALE = 300.0
 #: Every text is averaged together with so many n-grams of weight zero, which steadies short ones.
@@ -92,10 +93,22 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> tuple[np.ndarra
     Returns one weight per n-gram bucket and a bias: a text's log-odds are the bias plus its
     scaled average weight, since the softmax is linear in the vectors.
     """
-    text, bucket, share = Grams(texts).shares()
-    common = (np.bincount(bucket, minlength=BUCKETS) >= MIN_TEXTS)[bucket]
+    parts, before = [], 0
+    for batch in small_batches(iter([pa.record_batch({"text": texts})])):
+        text, bucket, share = Grams(batch.column("text")).shares()
+        parts.append(
+            ((text + before).astype(np.int32), bucket.astype(np.int32), share.astype(np.float32))
+        )
+        before += batch.num_rows
+    text, bucket, share = (np.concatenate(x) for x in zip(*parts, strict=True))
+    del parts
+    found = np.bincount(bucket, minlength=BUCKETS)
+    toxic = np.bincount(bucket, labels[text], BUCKETS)
+    rare = (toxic <= MAX_SHARE * labels.sum()) | (found - toxic <= MAX_SHARE * (1 - labels).sum())
+    common = ((found >= MIN_TEXTS) & rare)[bucket]
     text, share = text[common], share[common]
-    used, bucket = np.unique(bucket[common], return_inverse=True)
+    used = np.flatnonzero(np.bincount(bucket[common], minlength=BUCKETS))
+    bucket = np.searchsorted(used, bucket[common]).astype(np.int32)
     first = np.searchsorted(text, np.arange(len(labels) + 1))
     random = np.random.default_rng(seed)
     values = [
