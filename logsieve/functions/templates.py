@@ -28,9 +28,9 @@ WILDCARD_REGEX = r"[^ \t\n\x0B\f\r]+"
 # Characters escaped with a backslash to make literal template text a Java regex.
 _REGEX_META = re.compile(r"([\\.\[\]{}()*+?^$|])")
 
-# The inline CASE chain evaluates one regex per template per row; beyond this many templates
-# the catalog is too large to inline and must be matched another way.
-MAX_TEMPLATES = 2000
+
+# Catalogs of up to so many templates are compiled into one generated expression.
+COMPILED_TEMPLATES = 200
 
 
 def template_regex(template: str) -> str:
@@ -88,19 +88,8 @@ class Catalog:
 
     @classmethod
     def from_frame(cls, templates: DataFrame) -> "Catalog":
-        """Read a ``(priority, template_id, template)`` frame; its size is checked first."""
-        rows = (
-            templates.select("priority", "template_id", "template")
-            .orderBy("priority")
-            .limit(MAX_TEMPLATES + 1)
-            .collect()
-        )
-        if len(rows) > MAX_TEMPLATES:
-            raise ValueError(
-                f"template catalog holds more than {MAX_TEMPLATES} rows; "
-                "split it and classify in stages"
-            )
-        return cls.from_rows(rows)
+        """Read a ``(priority, template_id, template)`` frame."""
+        return cls.from_rows(templates.select("priority", "template_id", "template").collect())
 
     def __len__(self) -> int:
         return len(self.templates)
@@ -112,18 +101,32 @@ class Catalog:
             chain = F.when(test, value(t)) if chain is None else chain.when(test, value(t))
         return chain
 
+    def _choose(self, content: Column, choice) -> Column:
+        """Apply ``choice`` to the content. Long chains run inside a lambda, which Spark
+        interprets: as generated code they would exceed the compiler's limits."""
+        if len(self.templates) <= COMPILED_TEMPLATES:
+            return choice(content)
+        return F.get(F.transform(F.array(content), choice), F.lit(0))
+
     def template_id(self, content: Column | str) -> Column:
         """Id of the first matching template, ``OTHER`` when none matches, null for null."""
         content = F.col(content) if isinstance(content, str) else content
-        chain = self._first_match(content, lambda t: F.lit(t.template_id))
-        chosen = F.lit(OTHER) if chain is None else chain.otherwise(F.lit(OTHER))
-        return F.when(content.isNotNull(), chosen)
+        if not self.templates:
+            return F.when(content.isNotNull(), F.lit(OTHER))
+
+        def choice(text: Column) -> Column:
+            return self._first_match(text, lambda t: F.lit(t.template_id)).otherwise(F.lit(OTHER))
+
+        return F.when(content.isNotNull(), self._choose(content, choice))
 
     def priority(self, content: Column | str) -> Column:
         """Priority of the first matching template; null when none matches."""
         content = F.col(content) if isinstance(content, str) else content
-        chain = self._first_match(content, lambda t: F.lit(t.priority))
-        return F.lit(None).cast("int") if chain is None else chain
+        if not self.templates:
+            return F.lit(None).cast("int")
+        return self._choose(
+            content, lambda text: self._first_match(text, lambda t: F.lit(t.priority))
+        )
 
     def lookup(self, priority: Column, field: str) -> Column:
         """``template_id``, ``template`` or ``pattern`` (the escaped text the original layout

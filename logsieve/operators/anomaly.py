@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsieve.operators.timeline import hour_start
 from logsieve.functions.templates import OTHER, Catalog
 from logsieve.operators.hosts import PIVOT_LEVELS
 
@@ -41,7 +42,7 @@ def feature_aggregates(catalog: Catalog) -> list[Column]:
 
 def host_hour_features(timed: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per (host, window_start) with the feature columns."""
-    hour = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+    hour = hour_start()
     return timed.groupBy("host", hour.alias("window_start")).agg(*feature_aggregates(catalog))
 
 

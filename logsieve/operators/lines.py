@@ -74,7 +74,7 @@ def line_order() -> tuple[Column, ...]:
     """File order of lines: path in byte order, then position; pathless lines last, by key."""
     return (
         F.col("file_path").asc_nulls_last(),
-        F.col("line_no").asc_nulls_last(),
+        F.when(F.col("file_path").isNotNull(), F.col("line_no")).asc_nulls_last(),
         F.col("line_key").asc(),
     )
 

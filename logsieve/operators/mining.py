@@ -9,7 +9,7 @@ The method follows the usual log-parsing heuristics, as grouped aggregations:
 2. Clusters with the same token count and the same first two literal tokens are one group. A
    position where the clusters of a group take more than ``max_values`` different tokens is a
    variable field: it becomes ``<*>`` for the whole group, and clusters that now agree merge.
-3. Step 2 repeats for ``rounds`` rounds or until nothing changes.
+3. Step 2 repeats until nothing changes. It ends, since wildcards only ever become more.
 
 Every step is a partial-then-final aggregation over clusters, never over a whole group of
 lines in one task.
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.functions.templates import WILDCARD
+from logsieve.session import scratch_path
 
 # Token separators inside a content: space, \t, \n, \v, \f and \r.
 CONTENT_SEPARATORS = "[ \t\n\x0B\f\r]+"
@@ -37,12 +38,17 @@ def masked_tokens(content: F.Column) -> F.Column:
 
 
 def _merge(clusters: DataFrame) -> DataFrame:
-    return clusters.groupBy("tokens").agg(
-        F.sum("n").alias("n"), F.min("example").alias("example")
+    """Sum up clusters with equal tokens and write them to the shared scratch folder, so that
+    no later round computes them again."""
+    merged = clusters.groupBy("tokens").agg(
+        F.sum("n").alias("n"), F.min("example").alias("example"), F.max("changed").alias("changed")
     )
+    path = scratch_path(clusters.sparkSession, "clusters")
+    merged.write.parquet(path)
+    return clusters.sparkSession.read.schema(merged.schema).parquet(path)
 
 
-def mine_templates(contents: DataFrame, max_values: int = 8, rounds: int = 3) -> DataFrame:
+def mine_templates(contents: DataFrame, max_values: int = 8) -> DataFrame:
     """``template, n, example`` per discovered template over one row per line with
     ``content``."""
     clusters = _merge(
@@ -50,9 +56,10 @@ def mine_templates(contents: DataFrame, max_values: int = 8, rounds: int = 3) ->
             masked_tokens(F.col("content")).alias("tokens"),
             F.lit(1).alias("n"),
             F.col("content").alias("example"),
+            F.lit(True).alias("changed"),
         )
     )
-    for _ in range(rounds):
+    while not clusters.where("changed").isEmpty():
         literal = F.filter("tokens", lambda t: ~t.contains(WILDCARD))
         keyed = clusters.withColumn("_len", F.size("tokens")).withColumn(
             "_head", F.array_join(F.slice(literal, 1, 2), " ")
@@ -66,6 +73,7 @@ def mine_templates(contents: DataFrame, max_values: int = 8, rounds: int = 3) ->
             .agg(F.collect_set("_pos").alias("_wild"))
         )
         generalized = keyed.join(variety, ["_len", "_head"], "left").select(
+            F.col("tokens").alias("before"),
             F.when(
                 F.col("_wild").isNull(), F.col("tokens")
             ).otherwise(
@@ -77,5 +85,5 @@ def mine_templates(contents: DataFrame, max_values: int = 8, rounds: int = 3) ->
             "n",
             "example",
         )
-        clusters = _merge(generalized)
+        clusters = _merge(generalized.withColumn("changed", F.expr("tokens <> before")))
     return clusters.select(F.array_join("tokens", " ").alias("template"), "n", "example")

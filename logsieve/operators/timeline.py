@@ -82,11 +82,14 @@ def peak_hour_per_host(parts: DataFrame) -> DataFrame:
 
 
 def hour_start(event_time: str = "event_time"):
-    return F.date_trunc("hour", F.col(event_time)).cast("timestamp_ntz")
+    """Event time cut to its clock hour, as timestamp_ntz, whatever the session's time zone."""
+    return F.expr(
+        f"make_timestamp_ntz(year({event_time}), month({event_time}), day({event_time}), "
+        f"hour({event_time}), 0, 0)"
+    )
 
 
 def hourly_level_series(timed: DataFrame) -> DataFrame:
-    """Event time truncated to its clock hour, as timestamp_ntz."""
     """Lines per (clock hour, level); hours without lines have no row."""
     return (
         timed.groupBy(hour_start().alias("window_start"), "level")

@@ -111,7 +111,8 @@ FILTER_PARSED_SQL = "WITH " + EVENTS_SQL + """
 SELECT line_key, time_text, level, content FROM events WHERE parsed"""
 
 NUMBER_LINES_SQL = "WITH " + LINES_SQL + """
-SELECT row_number() OVER (ORDER BY encode(file_path) NULLS LAST, line_no NULLS LAST, line_key)
+SELECT row_number() OVER (ORDER BY encode(file_path) NULLS LAST,
+         CASE WHEN file_path IS NOT NULL THEN line_no END NULLS LAST, line_key)
          AS line_id, line_key, file_path, line_no
 FROM lines"""
 

@@ -83,14 +83,22 @@ def host_silent_hours(spark: SparkSession, root: str) -> DataFrame:
 
     A run of silent hours in an otherwise busy host points at a collector or server that stopped
     shipping. Each host's span is expanded to its hours (a row count bounded by the time span)
-    and the hours seen are removed with an anti join on (host, hour).
+    and the hours seen are removed with an anti join on (host, hour). The span ends with the
+    host's last arrival at the latest, since lines dated after it carry a wrong time.
     """
     seen = (
         _timed(spark, root, "host")
         .select("host", timeline.hour_start().alias("window_start"))
         .distinct()
     )
-    spans = seen.groupBy("host").agg(F.min("window_start").alias("_first"), F.max("window_start").alias("_last"))
+    arrivals = log_lines(spark, root).groupBy("host").agg(F.max("ingested_at").alias("_arrival"))
+    spans = (
+        seen.groupBy("host")
+        .agg(F.min("window_start").alias("_first"), F.max("window_start").alias("_last"))
+        .join(arrivals, "host")
+        .withColumn("_last", F.least("_last", timeline.hour_start("_arrival")))
+        .where("_first <= _last")
+    )
     hours = spans.select(
         "host",
         F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("window_start"),
@@ -152,7 +160,9 @@ SELECT host, window_start, n_error, mean, stddev FROM s WHERE n_error > mean + 3
 
 HOST_SILENT_HOURS_SQL = "WITH " + TIMED_SQL + """,
 seen AS (SELECT DISTINCT host, date_trunc('hour', event_time) AS window_start FROM timed),
-spans AS (SELECT host, min(window_start) AS f, max(window_start) AS l FROM seen GROUP BY host),
+arrivals AS (SELECT host, date_trunc('hour', max(ingested_at)) AS a FROM log_lines GROUP BY host),
+spans AS (SELECT host, min(window_start) AS f, least(max(window_start), any_value(a)) AS l
+          FROM seen JOIN arrivals USING (host) GROUP BY host),
 hours AS (SELECT host, unnest(generate_series(f, l, INTERVAL 1 HOUR)) AS window_start FROM spans)
 SELECT host, window_start FROM hours
 WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.host = hours.host AND s.window_start = hours.window_start)"""

@@ -50,7 +50,11 @@ def test_positions_survive_small_splits(spark, tmp_path):
 
 
 def test_number_lines_is_gap_free_in_file_order(spark):
-    rows = [(k, f"/f{k % 7:02d}" if k % 11 else None, k // 7, f"l{k}") for k in range(1, 5001)]
+    # Lines without a path carry positions that run against their keys.
+    rows = [
+        (k, f"/f{k % 7:02d}" if k % 11 else None, k // 7 if k % 11 else 9000 - k, f"l{k}")
+        for k in range(1, 5001)
+    ]
     frame = spark.createDataFrame(rows, "line_key bigint, file_path string, line_no bigint, line string")
     numbered = number_lines(frame.repartition(13)).toPandas()
     assert sorted(numbered.line_id) == list(range(1, 5001))
@@ -140,3 +144,14 @@ def test_export_replaces_only_present_partitions(spark, tmp_path):
         (9, "g", "/f", 1, dt.datetime(2024, 1, 3), "[Wed Jan 03 00:00:00 2024] [error] new host")])
     both = {(r.host, r.event_date): r.n for r in structured.export_structured_by_day(spark, other, out).collect()}
     assert both == {**first, ("g", dt.date(2024, 1, 3)): 1}
+
+
+def test_log_files_keep_unusual_characters_in_their_paths(spark, tmp_path):
+    folder = tmp_path / "log in" / "a b+c"
+    folder.mkdir(parents=True)
+    (folder / "x y%20z.log").write_text("one\ntwo\n")
+    rows = read_log_files(spark, str(tmp_path / "log in")).orderBy("line_no").collect()
+    assert [tuple(r) for r in rows] == [
+        ("/a b+c/x y%20z.log", 1, "one"),
+        ("/a b+c/x y%20z.log", 2, "two"),
+    ]

@@ -16,3 +16,14 @@ def test_mined_templates(spark):
         "[client <*>] path denied by access rule: <*>": 24,
         "graceful restart requested": 3,
     }
+
+
+def test_mining_goes_on_until_no_clusters_merge(spark):
+    # Each field only has one value per value of the field before it, so that every round
+    # turns one more position into a wildcard.
+    letters = "abcdefghij"
+    contents = [f"{a} {a}{b} {a}{b}{c} end" for a in letters for b in letters for c in letters]
+    frame = spark.createDataFrame([(c,) for c in contents], "content string")
+    mined = mine_templates(frame)
+    again = mine_templates(mined.selectExpr("template as content"))
+    assert {r.template for r in mined.collect()} == {r.template for r in again.collect()}

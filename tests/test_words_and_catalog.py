@@ -86,3 +86,13 @@ def test_samples_are_smallest_keys(spark, tmp_path, k):
     root = write_tables(spark, str(tmp_path), lines=lines, templates=[(1, "E", "cache <*> evicted")])
     rows = catalog_jobs.sample_lines_per_template(spark, root, k).orderBy("rank").collect()
     assert [(r.rank, r.line_key) for r in rows] == [(i + 1, i + 1) for i in range(k)]
+
+
+def test_catalog_of_three_thousand_templates(spark):
+    catalog = Catalog.from_rows([(k, f"T{k}", f"unit{k} failed after <*> s") for k in range(3000)])
+    frame = spark.createDataFrame(
+        [("unit7 failed after 3 s",), ("unit2999 failed after 5 s",), ("unit3000 failed after 5 s",)],
+        "content string",
+    )
+    found = [r[0] for r in frame.select(catalog.template_id("content")).collect()]
+    assert found == ["T7", "T2999", "OTHER"]
