@@ -169,7 +169,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_SAMPLE) -
 
     Returns:
         One row per row of ``docs``: doc_id and score, between 0 and 1. Null and empty texts get
-        the score of a text without known n-grams; without any labels of both kinds, all get 0.
+        the score of a text without known n-grams; without labels of both kinds, all scores are next to 0.
     """
     sample = labelled_sample(docs, labels, most).orderBy("doc_id").toArrow()
     known = sample.column("toxic").to_numpy()
