@@ -18,7 +18,7 @@ from logsieve.llm.frames import small_side, stored
 from logsieve.llm.texts import find_words, flat_bytes, small_batches, span_hashes
 
 WINDOW_WORDS = 10
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 2 << 20
 FILTER_BITS = 23
 
 #: Bytes of words: ASCII digits and letters, and every byte of other characters.

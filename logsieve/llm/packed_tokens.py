@@ -23,7 +23,7 @@ from logsieve.llm.texts import small_batches
 
 END_ID = 2
 BLOCK_BYTES = 1 << 18
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 # Unicode white space. The tokenizer splits at least where a word ends; the last white space
 # before a word is split off, and a single space stays with the word.
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"

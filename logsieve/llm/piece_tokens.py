@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from logsieve.llm.texts import small_batches
 
 SPACE = "▁"
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
 _NONE = np.int64(1 << 62)
 

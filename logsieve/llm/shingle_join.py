@@ -22,6 +22,8 @@ from logsieve.llm.texts import SHINGLE_WORDS, distinct, shingles, small_batches
 
 MIN_SIMILARITY = 75  # per cent
 FREQUENT = 1 << 16
+#: Shingles are counted within parts of this size; those found three times or more are summed up.
+COUNTED_SHINGLES = 1 << 20
 GROUP_ROWS = 256
 #: Members of a posting list are chained in one of so many orders, by classes of similar size.
 ORDERS = 8
@@ -39,15 +41,24 @@ def frequent_shingles(docs: DataFrame, width: int = SHINGLE_WORDS) -> np.ndarray
     They only set the order of shingles, so that a missing one costs time but no result.
     """
 
+    def count(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.sort(np.concatenate(parts))
+        heads = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+        counts = np.diff(np.append(heads, len(found)))
+        often = counts > 2
+        return pa.record_batch(
+            {"shingle": found[heads[often]].view(np.int64), "count": counts[often]}
+        )
+
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=8 << 20):
-            found = np.sort(np.concatenate(shingles(batch.column("text"), width)))
-            heads = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[: len(found)])
-            counts = np.diff(np.append(heads, len(found)))
-            often = counts > 2
-            yield pa.record_batch(
-                {"shingle": found[heads[often]].view(np.int64), "count": counts[often]}
-            )
+        parts: list[np.ndarray] = []
+        for batch in small_batches(batches):
+            parts.append(np.concatenate(shingles(batch.column("text"), width)))
+            if sum(map(len, parts)) > COUNTED_SHINGLES:
+                yield count(parts)
+                parts = []
+        if parts:
+            yield count(parts)
 
     counted = docs.select("text").mapInArrow(repeated, "shingle long, count long")
     top = (
