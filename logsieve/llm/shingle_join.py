@@ -255,9 +255,14 @@ def link_similar_documents(
     near = lists.where(
         f"100 * least(n_before, n_shingles) >= {percent} * greatest(n_before, n_shingles)"
     )
-    chained = stored(
-        spark, near.select(F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b")).distinct(), "pairs"
+    # Neighbours in a single list are rarely similar; they are left to the second search.
+    chained = (
+        near.groupBy(F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b"))
+        .count()
+        .where("count > 1")
+        .select("a", "b")
     )
+    chained = stored(spark, chained, "pairs")
     links = stored(
         spark, similar(chained, candidate_sets(spark, docs, chained, width), percent), "similar"
     )
