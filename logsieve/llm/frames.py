@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 from logsieve.session import scratch_path
 
 BROADCAST_BYTES = 32 << 20
+#: Spark's setting that removes the shuffle files of a query as soon as it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to the cluster's shared folder and read it back.
 
-    Later steps then start from files, so that a lost executor never repeats earlier steps.
+    Later steps then start from files, so that a lost executor never repeats earlier steps. The
+    shuffle files of this step are of no more use then, and removed.
     """
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

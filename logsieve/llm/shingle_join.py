@@ -255,11 +255,14 @@ def link_similar_documents(
     near = lists.where(
         f"100 * least(n_before, n_shingles) >= {percent} * greatest(n_before, n_shingles)"
     )
-    # Neighbours in a single list are rarely similar; they are left to the second search.
+    # Similar sets share a part of their leading shingles in proportion to their size, and meet as
+    # neighbours in one order at least. Rarer neighbours are left to the second search.
     chained = (
         near.groupBy(F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b"))
-        .count()
-        .where("count > 1")
+        .agg(F.count("*").alias("met"), F.first(F.greatest("n_before", "n_shingles")).alias("larger"))
+        .where(
+            f"met > 1 and {100 * ORDERS * (100 + percent)} * met >= {percent * (100 - percent)} * larger"
+        )
         .select("a", "b")
     )
     chained = stored(spark, chained, "pairs")
