@@ -6,9 +6,9 @@ batch that is replayed after a failure rewrites its own folder with the same row
 is exactly-once even though ``foreachBatch`` itself is at-least-once. Readers take the union of
 the batch folders.
 
-Copies of a line may arrive in any batch, so every job remembers the ``line_key`` values it has
-seen, across batches and restarts. That state grows with the number of distinct lines; on a
-cluster use the RocksDB state store provider
+Copies of a line may arrive in any batch. The jobs that pass lines on look for their keys in the
+sink; the counting jobs keep the ``line_key`` values seen as state, across batches and restarts.
+That state grows with the number of distinct lines; on a cluster use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so it lives on local disk rather than the
 executor heap.
 """
@@ -29,13 +29,15 @@ from logsieve.session import path_exists
 from logsieve.sources.tables import LOG_LINES, SCHEMAS
 
 
-def log_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """``log_lines`` rows of the Parquet files under ``landing``, as a stream."""
-    return (
-        spark.readStream.schema(SCHEMAS[LOG_LINES])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def log_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """``log_lines`` rows of the Parquet files under ``landing``, as a stream.
+
+    A batch takes all files that are there, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[LOG_LINES])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _batch_writer(sink: str, transform: Callable[[DataFrame, int], DataFrame]):
@@ -100,51 +102,69 @@ def _totals(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     return read_sink(spark, sink, schema).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def stream_level_count(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def stream_level_count(
+    spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Running parsed-line counts per level: each batch appends the counts of its new lines;
     the totals are the sums over all batches."""
-    run_to_end(_distinct_lines(log_stream(spark, landing)), checkpoint, sink, _level_delta)
+    run_to_end(_distinct_lines(log_stream(spark, landing, files_per_batch)), checkpoint, sink, _level_delta)
     return _totals(spark, sink, ["level"])
 
 
-def stream_word_count(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Running word counts over the distinct lines of the stream."""
-    run_to_end(_distinct_lines(log_stream(spark, landing)), checkpoint, sink, _word_delta)
+    run_to_end(_distinct_lines(log_stream(spark, landing, files_per_batch)), checkpoint, sink, _word_delta)
     return _totals(spark, sink, ["word"])
 
 
-def stream_time_feature_count(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def stream_time_feature_count(
+    spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Running weekday, month, day and hour histograms over the distinct lines."""
-    run_to_end(_distinct_lines(log_stream(spark, landing)), checkpoint, sink, _time_delta)
+    run_to_end(_distinct_lines(log_stream(spark, landing, files_per_batch)), checkpoint, sink, _time_delta)
     return _totals(spark, sink, ["category", "label"])
 
 
 # --- First copy of each line ------------------------------------------------------------------
 
-def _first_copies(stream: DataFrame) -> DataFrame:
-    """Per line_key, the earliest arrival and the line's columns, updated as copies arrive.
-
-    ``seen`` is the batch time; a key whose first and last batch times agree was first seen
-    in the current batch. Copies agree on every column but ingested_at, so ``max`` of a column
-    is its value.
-    """
+def _first_copies(rows: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+    """The whole earliest row of each line_key; rows without an arrival time come last."""
+    others = [c for c in rows.columns if c not in ("line_key", arrival)]
+    first = F.min(F.struct(F.col(arrival).isNull().alias("_undated"), arrival, *others))
     return (
-        stream.withColumn("seen", F.current_timestamp())
-        .groupBy("line_key")
-        .agg(
-            F.min("ingested_at").alias("ingested_at"),
-            F.max("host").alias("host"),
-            F.max("file_path").alias("file_path"),
-            F.max("line_no").alias("line_no"),
-            F.max("line").alias("line"),
-            F.min("seen").alias("_first_batch"),
-            F.max("seen").alias("_last_batch"),
-        )
+        rows.groupBy("line_key").agg(first.alias("_first"))
+        .select("line_key", "_first.*")
+        .select(*rows.columns)
     )
 
 
-def _new_lines(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("_first_batch") == F.col("_last_batch"))
+def _pass_on_first(stream: DataFrame, checkpoint: str, sink: str, arrival: str, transform) -> None:
+    """Write the first copy of each line that earlier batches have not written.
+
+    The sink itself is the memory of what was seen: only its keys and arrival times are read. A
+    copy that comes in a later batch but arrived earlier is written too, and readers keep the
+    earliest row of a key, so the result does not depend on how files fall into batches.
+    """
+    spark = stream.sparkSession
+
+    def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
+        first = _first_copies(batch)
+        if path_exists(spark, sink):
+            written = (
+                spark.read.schema(f"line_key bigint, {arrival} timestamp_ntz, batch_id int")
+                .parquet(sink)
+                .where(F.col("batch_id") < batch_id)
+                .groupBy("line_key")
+                .agg(F.min(arrival).alias("_seen"), F.lit(True).alias("_known"))
+            )
+            first = first.join(written, "line_key", "left").where(
+                "_known is null or ingested_at < _seen or (ingested_at is not null and _seen is null)"
+            )
+        return transform(first)
+
+    run_to_end(stream, checkpoint, sink, unseen)
 
 
 DEDUPED_SCHEMA = (
@@ -153,25 +173,16 @@ DEDUPED_SCHEMA = (
 )
 
 
-def stream_dedupe_lines(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
-    """Pass on each line once, as its earliest copy.
-
-    Copies arriving in the same batch are reduced to the earliest one; a key is passed on in the
-    batch where it is first seen. Readers still keep the earliest row per key, which guards the
-    rare case of two batches sharing one batch time.
-    """
-    def transform(batch: DataFrame, _: int) -> DataFrame:
-        return _new_lines(batch).select(
-            "line_key", "host", "file_path", "line_no", "ingested_at", "line"
-        )
+def stream_dedupe_lines(
+    spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Pass on each line once, as its earliest copy."""
+    def transform(first: DataFrame) -> DataFrame:
+        return first.select("line_key", "host", "file_path", "line_no", "ingested_at", "line")
 
-    run_to_end(_first_copies(log_stream(spark, landing)), checkpoint, sink, transform, "update")
-    rows = read_sink(spark, sink, DEDUPED_SCHEMA)
-    return rows.groupBy("line_key").agg(
-        *[F.min_by(c, "ingested_at").alias(c) for c in ("host", "file_path", "line_no")],
-        F.min("ingested_at").alias("ingested_at"),
-        F.min_by("line", "ingested_at").alias("line"),
-    ).select("line_key", "host", "file_path", "line_no", "ingested_at", "line")
+    stream = log_stream(spark, landing, files_per_batch)
+    _pass_on_first(stream, checkpoint, sink, "ingested_at", transform)
+    return _first_copies(read_sink(spark, sink, DEDUPED_SCHEMA))
 
 
 STRUCTURED_STREAM_SCHEMA = (
@@ -181,12 +192,17 @@ STRUCTURED_STREAM_SCHEMA = (
 
 
 def stream_structure_logs(
-    spark: SparkSession, landing: str, catalog: Catalog, checkpoint: str, sink: str
+    spark: SparkSession,
+    landing: str,
+    catalog: Catalog,
+    checkpoint: str,
+    sink: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each newly arrived line once to a structured sink, with its first arrival."""
-    def transform(batch: DataFrame, _: int) -> DataFrame:
+    def transform(first: DataFrame) -> DataFrame:
         fields = event_columns("line")
-        return _new_lines(batch).select(
+        return first.select(
             "line_key",
             "host",
             *[fields[name].alias(name) for name in ("parsed", "time_text", "level", "content")],
@@ -194,19 +210,20 @@ def stream_structure_logs(
             F.col("ingested_at").alias("first_ingested_at"),
         )
 
-    run_to_end(_first_copies(log_stream(spark, landing)), checkpoint, sink, transform, "update")
-    rows = read_sink(spark, sink, STRUCTURED_STREAM_SCHEMA)
-    keep = [c for c in rows.columns if c not in ("line_key", "first_ingested_at")]
-    return rows.groupBy("line_key").agg(
-        *[F.min_by(c, "first_ingested_at").alias(c) for c in keep],
-        F.min("first_ingested_at").alias("first_ingested_at"),
-    ).select("line_key", *keep, "first_ingested_at")
+    stream = log_stream(spark, landing, files_per_batch)
+    _pass_on_first(stream, checkpoint, sink, "first_ingested_at", transform)
+    return _first_copies(read_sink(spark, sink, STRUCTURED_STREAM_SCHEMA), "first_ingested_at")
 
 
 # --- Alerts -----------------------------------------------------------------------------------
 
 def stream_burst_alerts(
-    spark: SparkSession, landing: str, checkpoint: str, sink: str, threshold: int = 50
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    sink: str,
+    threshold: int = 50,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """One alert per host-hour whose distinct error lines reach ``threshold``, late lines
     included; returns each alert with its final count.
@@ -220,7 +237,7 @@ def stream_burst_alerts(
     line = F.col("line")
     fields = event_columns("line")
     errors = (
-        log_stream(spark, landing)
+        log_stream(spark, landing, files_per_batch)
         .dropDuplicates(["line_key"])
         .where(is_parsed(line) & (fields["level"] == F.lit("error")))
         .select("host", event_time(fields["time_text"]).alias("event_time"))
@@ -269,6 +286,21 @@ def raised_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- Event-time windows -----------------------------------------------------------------------
 
+def _well_dated(stream: DataFrame, checkpoint: str, sink: str) -> DataFrame:
+    """Lines not dated more than a day after their arrival.
+
+    One line with a far future date would move the watermark there and make all later lines too
+    late. Such lines are written to ``<sink>-misdated`` instead.
+    """
+    dated = event_time(event_columns("line")["time_text"])
+    arrival = F.coalesce("ingested_at", F.localtimestamp())
+    misdated = F.coalesce(dated > arrival + F.expr("interval 1 day"), F.lit(False))
+    run_to_end(
+        stream.where(misdated), f"{checkpoint}-misdated", f"{sink}-misdated", lambda batch, _: batch
+    )
+    return stream.where(~misdated)
+
+
 def stream_windowed_template_counts(
     spark: SparkSession,
     landing: str,
@@ -276,13 +308,14 @@ def stream_windowed_template_counts(
     checkpoint: str,
     sink: str,
     lateness: str = "2 hours",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Lines per template in hourly event-time windows; a window is written once the
     watermark (latest event time minus ``lateness``) passes its end, and rows for windows
     already closed are dropped. Copies are dropped within the watermark."""
     fields = event_columns("line")
     timed = (
-        log_stream(spark, landing)
+        _well_dated(log_stream(spark, landing, files_per_batch), checkpoint, sink)
         .where(is_parsed(F.col("line")))
         .select(
             "line_key",
@@ -322,6 +355,7 @@ def stream_anomaly_scoring(
     checkpoint: str,
     sink: str,
     lateness: str = "2 hours",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score each host-hour of the live stream with a trained anomaly model once its window
     closes (watermark ``lateness`` after the latest event time), and write the hours the model
@@ -333,7 +367,7 @@ def stream_anomaly_scoring(
     model = PipelineModel.load(model_path)
     fields = event_columns("line")
     timed = (
-        log_stream(spark, landing)
+        _well_dated(log_stream(spark, landing, files_per_batch), checkpoint, sink)
         .where(is_parsed(F.col("line")))
         .select(
             "line_key",

@@ -102,3 +102,34 @@ def test_burst_alerts_raised_once(spark, tmp_path):
     rows = jobs.stream_burst_alerts(spark, landing, str(tmp_path / "ck"), sink, threshold=2).collect()
     assert [(r.host, r.window_start, r.n_error) for r in rows] == [("h", dt.datetime(2024, 7, 1, 5), 6)]
     assert jobs.raised_alerts(spark, sink).count() == 1
+
+
+def test_first_copy_is_one_whole_row_however_files_are_batched(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    late, early = T0 + dt.timedelta(hours=2), T0 + dt.timedelta(hours=1)
+    _land(spark, landing, [(7, "h", "/f", 3, late, "x"), (8, "h", "/f", 4, late, "y")], "slice=0000")
+    _land(spark, landing, [(7, "h", None, None, early, "x"), (8, "h", None, None, None, "y")], "slice=0001")
+    for size in (None, 1):
+        folders = str(tmp_path / f"ck-{size}"), str(tmp_path / f"sink-{size}")
+        rows = jobs.stream_dedupe_lines(spark, landing, *folders, files_per_batch=size).collect()
+        assert {tuple(r) for r in rows} == {
+            (7, "h", None, None, early, "x"), (8, "h", "/f", 4, late, "y")
+        }
+
+
+def test_misdated_line_does_not_close_later_windows(spark, tmp_path):
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "sink")
+    days = [
+        (1, "h", "/f", 1, T0, "[Mon Jul 01 00:00:00 2024] [error] a"),
+        (2, "h", "/f", 2, T0, "[Tue Jul 01 00:00:00 2025] [error] dated a year ahead"),
+        (3, "h", "/f", 3, T0 + dt.timedelta(hours=5), "[Mon Jul 01 05:00:00 2024] [error] b"),
+        (4, "h", "/f", 4, T0 + dt.timedelta(hours=9), "[Mon Jul 01 09:00:00 2024] [error] c"),
+    ]
+    for name, rows in enumerate((days[:2], days[2:3], days[3:])):
+        _land(spark, landing, rows, f"slice={name:04d}")
+    counts = jobs.stream_windowed_template_counts(
+        spark, landing, Catalog.from_rows(DEFAULT_TEMPLATES), str(tmp_path / "ck"), sink, files_per_batch=1
+    )
+    # The window of the last line stays open.
+    assert {(r.window_start.hour, r.n) for r in counts.collect()} == {(0, 1), (5, 1)}
+    assert [r.line_key for r in spark.read.parquet(f"{sink}-misdated").collect()] == [2]
