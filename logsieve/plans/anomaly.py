@@ -20,10 +20,20 @@ def host_hour_features(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.host_hour_features(timed, cat)
 
 
-def train_anomaly_model(spark: SparkSession, root: str, model_path: str | None = None) -> str:
+def stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature rows, written once to the shared folder: models read them several times."""
+    path = scratch_path(spark, "host-hours")
+    host_hour_features(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def train_anomaly_model(
+    spark: SparkSession, root: str, model_path: str | None = None, features: DataFrame | None = None
+) -> str:
     """Train the host-hour classifier on ``window_labels`` and save it; returns its path."""
-    cat = catalog(spark, root)
-    model = anomaly.train_classifier(host_hour_features(spark, root), window_labels(spark, root), cat)
+    if features is None:
+        features = stored_features(spark, root)
+    model = anomaly.train_classifier(features, window_labels(spark, root), catalog(spark, root))
     model_path = model_path or scratch_path(spark, "anomaly-model")
     model.write().overwrite().save(model_path)
     return model_path
@@ -35,12 +45,11 @@ def anomaly_classifier(spark: SparkSession, root: str, model_path: str | None =
     The trained pipeline is saved to ``model_path`` (a new folder under the shared checkpoint
     folder by default) so later data can be scored with the same model.
     """
-    cat = catalog(spark, root)
-    path = train_anomaly_model(spark, root, model_path)
-    features = host_hour_features(spark, root)
-    return anomaly.score(PipelineModel.load(path), features, cat)
+    features = stored_features(spark, root)
+    path = train_anomaly_model(spark, root, model_path, features)
+    return anomaly.score(PipelineModel.load(path), features, catalog(spark, root))
 
 
 def anomaly_pca(spark: SparkSession, root: str) -> DataFrame:
     """Host-hours ranked by their distance from the main subspace of template counts."""
-    return anomaly.pca_residuals(host_hour_features(spark, root), catalog(spark, root))
+    return anomaly.pca_residuals(stored_features(spark, root), catalog(spark, root))
