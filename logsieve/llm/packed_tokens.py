@@ -30,18 +30,36 @@ _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u2
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+def _pattern(token: tokenizers.AddedToken) -> str:
+    """What an added token covers in a text: white space too, if it takes that in."""
+    found = re.escape(token.content)
+    if token.single_word:
+        found = rf"(?<!\w){found}(?!\w)"
+    return (r"\s*" if token.lstrip else "") + found + (r"\s*" if token.rstrip else "")
+
+
 class Encoder:
     """A byte-level BPE tokenizer that encodes each different word once."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = list(self.tokenizer.get_added_tokens_decoder().values())
+        added.sort(key=lambda x: len(x.content), reverse=True)
+        self.added = re.compile(f"({'|'.join(map(_pattern, added))})") if added else None
         self.known: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """Words that are encoded apart; added tokens of the vocabulary stay whole."""
+        parts = self.added.split(text) if self.added else [text]
+        found = _WORDS.findall(parts[0])
+        for token, after in zip(parts[1::2], parts[2::2], strict=True):
+            found += [token, *_WORDS.findall(after)]
+        return found
+
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """Ids of each text followed by ``end_id``."""
-        split = [_WORDS.findall(x) for x in texts]
+        split = [self.split(x) for x in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         new = list({word for words in split for word in words} - self.known.keys())
