@@ -3,7 +3,8 @@
 Every window of ``length`` bytes is assigned to the least-hashed short gram inside it, so that
 equal windows meet at the same gram. The stretches of text around grams that several texts share
 are indexed together: a run-length Burrows-Wheeler transform with the text positions of its run
-ends gives, for each position, the longest match that starts anywhere else.
+ends gives, for each position, the longest match that starts anywhere else. Where a gram has too
+many different surroundings for one index, as in a common footer, its windows are counted one by one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from logsieve.llm.texts import flat_bytes, gram_hashes, small_batches, span_hash
 MIN_BYTES = 400
 GRAM_BYTES = 48
 INDEX_BYTES = 1 << 18
+GROUP_BYTES = 1 << 20
 SLICE_BYTES = 1 << 18
 _SEPARATOR = 0xFF  # never part of UTF-8 text
 _POSITION_BITS = 31  # no text is longer than 2 GB
@@ -207,6 +209,41 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Hash every window of the stretches."""
+    for batch in small_batches(batches, "bytes"):
+        for content, data in zip(
+            batch.column("content").to_pylist(), batch.column("bytes").to_pylist(), strict=True
+        ):
+            places = np.arange(len(data) - length + 1)
+            hashes = span_hashes(np.frombuffer(data, np.uint8), places, places + length)
+            yield pa.record_batch(
+                {
+                    "content": np.full(len(places), content, np.int64),
+                    "place": places.astype(np.int32),
+                    "window": hashes.view(np.int64),
+                }
+            )
+
+
+def _joined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Join the windows that follow each other in a stretch."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    for batch in batches:
+        parts = []
+        for places in batch.column("places"):
+            places = places.values.to_numpy()
+            breaks = np.flatnonzero(np.diff(places) > 1)
+            firsts, lasts = places[np.append(0, breaks + 1)], places[np.append(breaks, -1)]
+            parts.append(
+                [
+                    {"start": a, "end": b + length}
+                    for a, b in zip(firsts.tolist(), lasts.tolist(), strict=True)
+                ]
+            )
+        yield pa.record_batch({"content": batch.column("content"), "parts": pa.array(parts, kind)})
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Measure and drop the repeated parts of each text."""
     for batch in small_batches(batches):
@@ -237,13 +274,17 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    spark: SparkSession, docs: DataFrame, length: int = MIN_BYTES, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Args:
         docs: a table with ``doc_id`` and ``text``; other columns are ignored.
         length: bytes of a string that must be found twice, in one text or in two. It must be
             larger than ``GRAM_BYTES``.
+        group_bytes: how many bytes around one gram are indexed together at most. It changes the
+            memory that a task needs, not the result.
 
     Returns:
         One row per row of ``docs``: doc_id, n_bytes, n_removed, spans (removed [start, end) byte
@@ -253,30 +294,50 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = MIN_BYTES
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     found = stored(spark, stretches(docs, length, GRAM_BYTES), "stretches")
-    variants = (
-        found.repartition("gram")
-        .groupBy("gram", "content")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "size")).alias("at"))
-        .withColumn("variants", F.count("*").over(Window.partitionBy("gram")))
-        .where("copies > 1 or variants > 1")
+    variants = found.groupBy("gram", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "size")).alias("at")
     )
     variants = stored(spark, variants, "variants")
-    wanted = (
-        variants.where("variants > 1")
-        .groupBy("at.text_key")
-        .agg(F.collect_list(F.struct("gram", "content", "at.start", "at.size")).alias("wanted"))
-    )
-    wanted = stored(spark, wanted, "wanted")
-    contents = (
-        docs.select("text_key", "text")
-        .join(small_side(wanted, 400), "text_key")
-        .mapInArrow(_slices, "gram long, content long, bytes binary")
-        .dropDuplicates(["gram", "content"])
-        .repartition("gram")
+    groups = variants.groupBy("gram").agg(F.count("*").alias("variants"), F.sum("at.size").alias("size"))
+    groups = stored(spark, groups.where("variants > 1").select("gram", "size"), "groups")
+    large = small_side(groups.where(F.col("size") > group_bytes).select("gram"), 16)
+    small = small_side(groups.where(F.col("size") <= group_bytes).select("gram"), 16)
+
+    def contents(chosen: DataFrame) -> DataFrame:
+        wanted = (
+            chosen.groupBy("at.text_key")
+            .agg(F.collect_list(F.struct("gram", "content", "at.start", "at.size")).alias("wanted"))
+        )
+        wanted = stored(spark, wanted, "wanted")
+        return (
+            docs.select("text_key", "text")
+            .join(small_side(wanted, 400), "text_key")
+            .mapInArrow(_slices, "gram long, content long, bytes binary")
+            .dropDuplicates(["gram", "content"])
+        )
+
+    parts = "content long, parts array<struct<start:long,end:long>>"
+    # The large groups leave first, so that no join by gram gathers them.
+    indexed = contents(variants.join(large, "gram", "left_anti").join(small, "gram"))
+    matched = (
+        indexed.repartition("gram")
         .sortWithinPartitions("gram")
+        .mapInArrow(lambda batches: _index(batches, length), parts)
     )
-    parts = "content long, parts array<struct<start:long,end:long>>"
-    matched = contents.mapInArrow(lambda batches: _index(batches, length), parts)
+    if not large.isEmpty():
+        windows = contents(variants.join(large, "gram", "left_semi")).mapInArrow(
+            lambda batches: _windows(batches, length), "content long, place int, window long"
+        )
+        windows = stored(spark, windows, "windows")
+        repeated = windows.groupBy("window").count().where("count > 1").select("window")
+        repeated = small_side(stored(spark, repeated, "repeated"), 16)
+        counted = (
+            windows.join(repeated, "window")
+            .groupBy("content")
+            .agg(F.sort_array(F.collect_list("place")).alias("places"))
+            .mapInArrow(lambda batches: _joined(batches, length), parts)
+        )
+        matched = matched.union(counted)
     whole = variants.where("copies > 1").select(
         "content", F.expr("array(named_struct('start', 0L, 'end', at.size))").alias("parts")
     )
