@@ -29,7 +29,8 @@ WILDCARD_REGEX = r"[^ \t\n\x0B\f\r]+"
 _REGEX_META = re.compile(r"([\\.\[\]{}()*+?^$|])")
 
 
-# Catalogs of up to so many templates are compiled into one generated expression.
+# Catalogs of up to so many templates are compiled into one generated expression. Longer ones are
+# interpreted: the results are the same, and each line takes a few times as long.
 COMPILED_TEMPLATES = 200
 
 
@@ -40,6 +41,17 @@ def template_regex(template: str) -> str:
     return r"\A" + body + r"\z"
 
 
+def capture_regex(template: str) -> str:
+    """Like :func:`template_regex`, with one group per ``<*>``.
+
+    The runs are greedy, so where several splits fit, the first ``<*>`` takes as much as it can,
+    then the second, and so on.
+    """
+    pieces = template.split(WILDCARD)
+    body = f"({WILDCARD_REGEX})".join(_REGEX_META.sub(r"\\\1", piece) for piece in pieces)
+    return r"\A" + body + r"\z"
+
+
 def escaped_template(template: str) -> str:
     """Template text with each regex metacharacter preceded by a backslash.
 
@@ -48,6 +60,19 @@ def escaped_template(template: str) -> str:
     return _REGEX_META.sub(r"\\\1", template)
 
 
+# Pieces of a content are split on space, \t, \n, \v, \f and \r; a piece holding an ASCII digit
+# becomes a wildcard in the message shape.
+SHAPE_SEPARATORS = "[ \t\n\x0B\f\r]+"
+
+
+def message_shape(content: Column) -> Column:
+    """Content with every piece that holds a digit replaced by ``<*>``, pieces joined by one
+    space."""
+    pieces = F.filter(F.split(content, SHAPE_SEPARATORS), lambda p: p != F.lit(""))
+    masked = F.transform(pieces, lambda p: F.when(p.rlike("[0-9]"), F.lit("<*>")).otherwise(p))
+    return F.array_join(masked, " ")
+
+
 @dataclass(frozen=True)
 class Template:
     priority: int
@@ -128,6 +153,26 @@ class Catalog:
             content, lambda text: self._first_match(text, lambda t: F.lit(t.priority))
         )
 
+    def parameters(self, content: Column | str) -> Column:
+        """The first matching template's priority and the texts its wildcards stand for, as lines.
+
+        Null when no template matches, or one without wildcards. A single replacement lists all
+        groups; wildcards never stand for a line feed, so each value is one line.
+        """
+        content = F.col(content) if isinstance(content, str) else content
+
+        def listed(t: Template, text: Column) -> Column:
+            count = t.template.count(WILDCARD)
+            if not count:
+                return F.lit(None).cast("string")
+            groups = "\n".join(f"${i}" for i in range(1, count + 1))
+            values = F.regexp_replace(text, capture_regex(t.template), groups)
+            return F.concat(F.lit(f"{t.priority}\n"), values)
+
+        if not self.templates:
+            return F.lit(None).cast("string")
+        return self._choose(content, lambda text: self._first_match(text, lambda t: listed(t, text)))
+
     def lookup(self, priority: Column, field: str) -> Column:
         """``template_id``, ``template`` or ``pattern`` (the escaped text the original layout
         prints, ``.*`` for OTHER) of a winning priority; an integer CASE, no regex."""

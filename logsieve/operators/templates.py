@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.templates import OTHER, Catalog
+from logsieve.operators.lines import one_per_line
 
 
 def classify_events(events: DataFrame, catalog: Catalog, content: str = "content") -> DataFrame:
@@ -24,6 +25,22 @@ def attach_template_text(events: DataFrame, catalog: Catalog, content: str = "co
     ).withColumn("template", catalog.lookup(F.col("_priority"), "template")).drop("_priority")
 
 
+def template_parameters(copies: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per line and wildcard of its template: ``line_key, template_id, pos, value``.
+
+    ``copies`` may hold several copies of a line; they are dropped while all values of a line are
+    still one short row. Lines without a template, or with one that has no wildcard, give none.
+    """
+    # Exploding drops the nulls without evaluating the templates twice, as a filter would.
+    found = F.explode(F.array_compact(F.array(catalog.parameters("content"))))
+    rows = one_per_line(copies.select("line_key", found.alias("_lines")))
+    return rows.withColumn("_found", F.split("_lines", "\n")).select(
+        "line_key",
+        catalog.lookup(F.col("_found")[0].cast("int"), "template_id").alias("template_id"),
+        F.posexplode("_found").alias("pos", "value"),
+    ).where("pos > 0")
+
+
 def template_count(classified: DataFrame) -> DataFrame:
     """Parsed lines per template_id, OTHER included; templates that win nothing have no row."""
     return classified.groupBy("template_id").agg(F.count(F.lit(1)).alias("n"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.templates import OTHER
+from logsieve.functions.templates import OTHER, message_shape
 from logsieve.operators import templates
 from logsieve.operators.lines import one_per_line
 from logsieve.operators.timeline import hour_start
@@ -36,6 +36,15 @@ def attach_template_text(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def extract_template_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """The variable parts of every classified message: one row per line and ``<*>`` of its template.
+
+    They make addresses, sizes and delays queryable. Putting the values back into the template
+    gives the content.
+    """
+    return templates.template_parameters(event_copies(log_lines(spark, root)), catalog(spark, root))
+
+
 def template_count(spark: SparkSession, root: str) -> DataFrame:
     """Parsed lines per winning template, OTHER included."""
     return templates.template_count(_classified(spark, root))
@@ -110,19 +119,6 @@ def sample_lines_per_template(spark: SparkSession, root: str, k: int = 3) -> Dat
     return templates.sample_lines_per_template(copies.select("template_id", "line_key", "line"), k)
 
 
-# Pieces of a content are split on space, \t, \n, \v, \f and \r; a piece holding an ASCII digit
-# becomes a wildcard in the message shape.
-SHAPE_SEPARATORS = "[ \t\n\x0B\f\r]+"
-
-
-def message_shape(content: F.Column) -> F.Column:
-    """Content with every piece that holds a digit replaced by ``<*>``, pieces joined by one
-    space."""
-    pieces = F.filter(F.split(content, SHAPE_SEPARATORS), lambda p: p != F.lit(""))
-    masked = F.transform(pieces, lambda p: F.when(p.rlike("[0-9]"), F.lit("<*>")).otherwise(p))
-    return F.array_join(masked, " ")
-
-
 def cluster_unmatched_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages no template matches, grouped by shape, to propose new templates."""
     other = _classified(spark, root, "host", "content").where(F.col("template_id") == F.lit(OTHER))
@@ -141,6 +137,15 @@ SELECT line_key, content, template_id FROM classified"""
 ATTACH_TEMPLATE_TEXT_SQL = "WITH " + CLASSIFIED_SQL + """
 SELECT line_key, template_id, template FROM classified"""
 
+EXTRACT_TEMPLATE_PARAMETERS_SQL = "WITH " + CLASSIFIED_SQL + r""",
+places AS (
+  SELECT template_id, replace(rx, '[^ \t\n\x0B\f\r]+', '([^ \t\n\x0B\f\r]+)') AS groups_rx,
+         unnest(range(1, CAST((length(template) - length(replace(template, '<*>', ''))) / 3 + 1 AS INTEGER))) AS pos
+  FROM templates)
+SELECT line_key, template_id, CAST(pos AS INTEGER) AS pos,
+       regexp_replace(content, groups_rx, '\' || pos) AS value
+FROM classified JOIN places USING (template_id)"""
+
 TEMPLATE_COUNT_SQL = "WITH " + CLASSIFIED_SQL + """
 SELECT template_id, count(*) AS n FROM classified GROUP BY template_id"""
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.operators import timeline
+from logsieve.operators import forecast, timeline
 from logsieve.operators.timeline import report_key
 from logsieve.plans.views import PARTS_SQL, TIMED_SQL, parsed_lines
 from logsieve.sources import sinks
@@ -106,6 +108,17 @@ def host_silent_hours(spark: SparkSession, root: str) -> DataFrame:
     return hours.join(seen, ["host", "window_start"], "left_anti")
 
 
+def forecast_hourly_events(
+    spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2025, 6, 24)
+) -> DataFrame:
+    """Expected number of events for each hour of the week from ``start`` on, to plan for peaks.
+
+    Learns from events before ``start`` only.
+    """
+    timed = parsed_lines(log_lines(spark, root), "event_time", timed=True)
+    return forecast.forecast_week(timed, start)
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 _FEATURES = "WITH " + PARTS_SQL + """,
 features AS (

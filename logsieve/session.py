@@ -66,11 +66,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
-    """Move ``source`` to ``target`` on one file system; a directory rename on HDFS is atomic."""
+    """Move ``source`` to ``target`` on one file system; a directory rename on HDFS is atomic.
+
+    Missing parent folders of ``target`` are made.
+    """
     jvm = spark.sparkContext._jvm
     src = jvm.org.apache.hadoop.fs.Path(source)
     dst = jvm.org.apache.hadoop.fs.Path(target)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
 

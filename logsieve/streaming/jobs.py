@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.functions.parsing import EVENT_PATTERN, event_columns, is_parsed
-from logsieve.functions.templates import Catalog
+from logsieve.functions.templates import OTHER, Catalog, message_shape
 from logsieve.functions.timeparts import event_time, time_parts
 from logsieve.operators.timeline import hour_start, unpivot_time_features
 from logsieve.operators.words import count_words
@@ -284,6 +284,48 @@ def raised_alerts(spark: SparkSession, sink: str) -> DataFrame:
     ).parquet(f"{sink}/alerts")
 
 
+NEW_MESSAGE_SCHEMA = (
+    "signature string, line_key bigint, host string, ingested_at timestamp_ntz, content string"
+)
+
+
+def stream_new_message_alerts(
+    spark: SparkSession,
+    landing: str,
+    catalog: Catalog,
+    checkpoint: str,
+    sink: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """One alert for each kind of message never seen before: its shape, with its earliest line.
+
+    Only messages that no template matches count. A shape is the message with every piece that holds
+    a digit masked. The alerts written so far are the memory of what was seen: a batch is reduced
+    to the earliest line of each shape, and shapes with an alert from an earlier batch are dropped.
+    The memory grows with the number of shapes, not of lines. It survives restarts, and a batch
+    that is replayed ignores its own earlier output and writes the same alerts again.
+    """
+    def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
+        content = event_columns("line")["content"]
+        shape = F.when(catalog.template_id(content) == F.lit(OTHER), message_shape(content))
+        # Exploding drops the matched lines without evaluating the templates twice.
+        shapes = batch.select(
+            "line_key", "host", "ingested_at", content.alias("content"),
+            F.explode(F.array_compact(F.array(shape))).alias("signature"),
+        )
+        earliest = F.min(F.struct("ingested_at", "line_key", "host", "content")).alias("_first")
+        alerts = shapes.groupBy("signature").agg(earliest).select(
+            "signature", "_first.line_key", "_first.host", "_first.ingested_at", "_first.content"
+        )
+        if not path_exists(spark, sink):
+            return alerts
+        raised = spark.read.schema("signature string, batch_id int").parquet(sink)
+        return alerts.join(raised.where(F.col("batch_id") < batch_id), "signature", "left_anti")
+
+    run_to_end(log_stream(spark, landing, files_per_batch), checkpoint, sink, unseen)
+    return read_sink(spark, sink, NEW_MESSAGE_SCHEMA)
+
+
 # --- Event-time windows -----------------------------------------------------------------------
 
 def _well_dated(stream: DataFrame, checkpoint: str, sink: str) -> DataFrame:

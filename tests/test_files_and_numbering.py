@@ -6,10 +6,11 @@ import datetime as dt
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logsieve.operators.lines import number_lines
-from logsieve.plans import structured
+from logsieve.plans import reports, structured
 from logsieve.sources.sinks import read_structured_csv
 from logsieve.sources.text import read_log_files
 from tests.tables import write_tables
@@ -134,6 +135,95 @@ def test_analyze_logs_modes(spark, tmp_path):
     assert [name for name in os.listdir(out) if name.startswith("_staging")] == []
 
 
+def test_failed_overwrite_leaves_the_old_results(spark, tmp_path, monkeypatch):
+    root = _fixture_root(spark, str(tmp_path / "tables"))
+    out = str(tmp_path / "analysis")
+    structured.analyze_logs(spark, root, out)
+
+    def content():
+        return {
+            name: sorted((f, open(os.path.join(out, name, f), "rb").read()) for f in os.listdir(f"{out}/{name}"))
+            for name in structured.RESULT_FOLDERS
+        }
+
+    before = content()
+    move, failed = structured.rename_path, []
+
+    def fail_once(session, source, target):
+        # The second new result can't be moved into its place.
+        if target == f"{out}/TimeStatistic" and "_staging" in source and not failed:
+            failed.append(target)
+            raise OSError("no space left")
+        move(session, source, target)
+
+    monkeypatch.setattr(structured, "rename_path", fail_once)
+    with pytest.raises(OSError):
+        structured.analyze_logs(spark, root, out, "overwrite")
+    assert failed and content() == before
+    structured.analyze_logs(spark, root, out, "overwrite")
+    aside = [name for name in os.listdir(out) if name.startswith("_replaced") and os.listdir(f"{out}/{name}")]
+    assert len(aside) == 1 and sorted(os.listdir(f"{out}/{aside[0]}")) == sorted(structured.RESULT_FOLDERS)
+
+
+def test_structured_csv_keeps_line_order_over_many_parts(spark, tmp_path):
+    lines = [f"[Mon Jan 01 00:00:00 2024] [error] message {i}" for i in range(3000)]
+    root = write_tables(spark, str(tmp_path / "tables"), lines=lines)
+    out = str(tmp_path / "csv")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        structured.structure_logs(spark, root, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in parts)
+    assert len(parts) > 4
+    assert [row.split(",")[0] for row in text.splitlines()] == ["LineId", *map(str, range(1, 3001))]
+
+
+def test_analysis_of_a_folder_of_files(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "a.log").write_bytes(
+        b'[Tue Jan 02 03:04:05 2024] [notice] pool "a, b" low\r\n'
+        b"[Tue Jan 02 03:04:05 2024] [] pool x low\n"
+        b"[Tue Jan 02 03:04:05 2024] [] pool x low\n"
+        b"  at frame 1\n"
+    )
+    # Row order is the priority: the second row is never reached by what the first one matches.
+    catalog = tmp_path / "templates.csv"
+    catalog.write_text('EventId,EventTemplate\nE9,"pool ""a, <*> low"\nE2,pool <*> low\nE1,pool x <*>\n')
+    out = str(tmp_path / "out")
+    rows = structured.analyze_log_folder(spark, str(logs), str(catalog), out).collect()
+    found = {(r.output, r.key): r.n for r in rows}
+    assert {k[1]: n for k, n in found.items() if k[0] == "LogStructuring"} == {"E9": 1, "E2": 2, "Unparsed": 1}
+    assert {k[1]: n for k, n in found.items() if k[0] == "ErrorStatistic"} == {"notice": 1, "": 2}
+    assert found["TimeStatistic", "Hour: 03"] == 3 and found["WordCount", "pool"] == 3
+    with pytest.raises(FileExistsError):
+        structured.analyze_log_folder(spark, str(logs), str(catalog), out)
+
+
+def test_saved_report_files_are_charted_and_bad_lines_set_aside(spark, tmp_path):
+    run = tmp_path / "reports" / "data" / "run-1"
+    for name, text in {
+        "TimeStatistic/part-r-00000": "Hour: 04\t5\r\nHour: 05\t7\nHour 06\t9\n\n",
+        "TimeStatistic/part-r-00001": "Hour: 04\t2\rDay: 05\t 3 \nDay: 06\t1.5\n",
+        "ErrorStatistic/part-r-00000": "Hour: 04\t100\n",
+    }.items():
+        (run / name).parent.mkdir(parents=True, exist_ok=True)
+        (run / name).write_bytes(text.encode())
+    rejects = str(tmp_path / "rejects")
+    rows = reports.chart_saved_reports(spark, str(tmp_path / "reports"), rejects).collect()
+    assert {tuple(r) for r in rows} == {
+        ("/data/run-1", "Hour", "04", 7, True), ("/data/run-1", "Hour", "05", 7, True),
+        ("/data/run-1", "Day", "05", 3, True),
+    }
+    folder = "/data/run-1/TimeStatistic"
+    assert {tuple(r) for r in spark.read.parquet(rejects).collect()} == {
+        (f"{folder}/part-r-00000", 3, "Hour 06\t9"), (f"{folder}/part-r-00000", 4, ""),
+        (f"{folder}/part-r-00001", 3, "Day: 06\t1.5"),
+    }
+
+
 def test_export_replaces_only_present_partitions(spark, tmp_path):
     tables = _fixture_root(spark, str(tmp_path / "tables"))
     out = str(tmp_path / "export")

@@ -133,3 +133,25 @@ def test_misdated_line_does_not_close_later_windows(spark, tmp_path):
     # The window of the last line stays open.
     assert {(r.window_start.hour, r.n) for r in counts.collect()} == {(0, 1), (5, 1)}
     assert [r.line_key for r in spark.read.parquet(f"{sink}-misdated").collect()] == [2]
+
+
+def test_each_kind_of_new_message_raises_one_alert(spark, tmp_path):
+    landing, ck, sink = str(tmp_path / "landing"), str(tmp_path / "ck"), str(tmp_path / "sink")
+    cat = Catalog.from_rows(DEFAULT_TEMPLATES)
+
+    def line(key, hour, content):
+        return (key, "h", "/f", key, T0 + dt.timedelta(hours=hour), f"[Mon Jul 01 00:00:00 2024] [error] {content}")
+
+    def alerts():
+        rows = jobs.stream_new_message_alerts(spark, landing, cat, ck, sink).collect()
+        return {(r.signature, r.line_key, r.content) for r in rows}
+
+    # Two lines of one shape, the later one first; a known template; a line that doesn't parse.
+    _land(spark, landing, [line(1, 3, "disk sda1 full"), line(2, 1, "disk  sdb2 full"),
+                           line(3, 1, "workerEnv.init() ok /x"), (4, "h", "/f", 4, T0, "no header 1")], "slice=0000")
+    first = {("disk <*> full", 2, "disk  sdb2 full")}
+    assert alerts() == first
+    _land(spark, landing, [line(5, 4, "disk sdc3 full"), line(6, 5, "Disk sdc3 full")], "slice=0001")
+    both = first | {("Disk <*> full", 6, "Disk sdc3 full")}
+    assert alerts() == both
+    assert alerts() == both  # a restart without new files

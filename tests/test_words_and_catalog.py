@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logsieve.functions.templates import Catalog
 from logsieve.functions.words import is_word, normalize
 from logsieve.plans import catalog as catalog_jobs
+from logsieve.plans import words as word_jobs
 from tests.tables import write_tables
 
 # (token, word or None when dropped)
@@ -96,3 +97,28 @@ def test_catalog_of_three_thousand_templates(spark):
     )
     found = [r[0] for r in frame.select(catalog.template_id("content")).collect()]
     assert found == ["T7", "T2999", "OTHER"]
+
+
+def test_template_parameters_put_back_give_the_content(spark, tmp_path):
+    templates = [
+        (1, "E1", "$1 moved <*>.<*> to <*>"),  # several splits fit a.b.c
+        (2, "E2", "pair <*><*> (<*>)"),
+        (3, "E3", "restart requested"),
+        (4, "E4", " ".join(["<*>"] * 11)),  # more groups than one digit counts
+    ]
+    contents = ["$1 moved a.b.c to $2\\\\x", "pair xyz ($0)", "restart requested",
+                " ".join("abcdefghijk"), "something else"]
+    lines = [f"[Mon Jan 01 00:00:00 2024] [error] {c}" for c in contents]
+    root = write_tables(spark, str(tmp_path), lines=lines, templates=templates)
+    found = {}
+    for r in catalog_jobs.extract_template_parameters(spark, root).orderBy("line_key", "pos").collect():
+        found.setdefault((r.line_key, r.template_id), []).append(r.value)
+    assert found == {
+        (1, "E1"): ["a.b", "c", "$2\\\\x"], (2, "E2"): ["xy", "z", "$0"], (4, "E4"): list("abcdefghijk"),
+    }
+
+
+def test_tokens_keep_their_position(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path), lines=["  two\t words,  here ", "", "x"])
+    rows = word_jobs.tokenize_lines(spark, root).orderBy("line_key", "pos").collect()
+    assert [tuple(r) for r in rows] == [(1, 1, "two"), (1, 2, "words,"), (1, 3, "here"), (3, 1, "x")]
