@@ -17,11 +17,14 @@ from logsieve.llm import (
     passages,
     piece_tokens,
     quality,
+    resampling,
     secrets,
     shingle_join,
     toxicity,
     url_filter,
+    vector_codes,
 )
+from logsieve.llm.frames import stored
 from logsieve.session import scratch_path
 from logsieve.sources.tables import read_table
 
@@ -166,3 +169,24 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge the URLs of all pages by rules and a list of blocked sites."""
     return url_filter.judge_urls(spark, read_table(spark, root, "pages"), URL_RULES, BLOCKED_SITES)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble the benchmark's."""
+    return resampling.resample_documents(
+        spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    )
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Compress all embeddings to four bytes each, with the error of each vector and label."""
+    codes, books = vector_codes.compress_vectors(spark, read_table(spark, root, "embeddings"))
+    codes = stored(spark, codes, "vector-codes")
+    labels = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        "code",
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"),
+    )
