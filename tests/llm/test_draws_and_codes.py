@@ -122,7 +122,7 @@ def test_huge_components_keep_distances_in_range(spark):
 def test_fingerprints_follow_anchors_and_compare_as_sets(spark):
     texts = {
         "same": "The old house, of a red brick wall.", "again": "the OLD house -- of a red   brick wall",
-        "moved": "The old house of stone and a red brick wall", "other": "Many green apples fell from the tall tree",
+        "moved": "The old house, a stone tower, a red brick wall", "other": "Many green apples fell from the tall tree",
         "dots": "... !!!", "dashes": "-----", "none": None, "empty": "", "article": "the", "long": "the x y " * 40_000,
     }
     frame = spark.createDataFrame(list(texts.items()), "name string, text string")
