@@ -22,7 +22,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def without(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``ids``."""
     rejected = stored(spark, ids.select("doc_id").distinct(), "rejected")
-    return docs.join(small_side(rejected, 16), "doc_id", "left_anti").select(COLUMNS)
+    return docs.join(small_side(rejected), "doc_id", "left_anti").select(COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     repeated = stored(spark, repeated.select("doc_id"), "repeated")
     if repeated.isEmpty():
         return kept
-    repeated = small_side(repeated, 16)
+    repeated = small_side(repeated)
     single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").unionByName(single).select(COLUMNS)
 

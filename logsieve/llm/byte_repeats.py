@@ -300,8 +300,8 @@ def remove_repeats(
     variants = stored(spark, variants, "variants")
     groups = variants.groupBy("gram").agg(F.count("*").alias("variants"), F.sum("at.size").alias("size"))
     groups = stored(spark, groups.where("variants > 1").select("gram", "size"), "groups")
-    large = small_side(groups.where(F.col("size") > group_bytes).select("gram"), 16)
-    small = small_side(groups.where(F.col("size") <= group_bytes).select("gram"), 16)
+    large = small_side(groups.where(F.col("size") > group_bytes).select("gram"))
+    small = small_side(groups.where(F.col("size") <= group_bytes).select("gram"))
 
     def contents(chosen: DataFrame) -> DataFrame:
         wanted = (
@@ -311,7 +311,7 @@ def remove_repeats(
         wanted = stored(spark, wanted, "wanted")
         return (
             docs.select("text_key", "text")
-            .join(small_side(wanted, 400), "text_key")
+            .join(small_side(wanted), "text_key")
             .mapInArrow(_slices, "gram long, content long, bytes binary")
             .dropDuplicates(["gram", "content"])
         )
@@ -330,7 +330,7 @@ def remove_repeats(
         )
         windows = stored(spark, windows, "windows")
         repeated = windows.groupBy("window").count().where("count > 1").select("window")
-        repeated = small_side(stored(spark, repeated, "repeated"), 16)
+        repeated = small_side(stored(spark, repeated, "repeated"))
         counted = (
             windows.join(repeated, "window")
             .groupBy("content")
@@ -345,7 +345,7 @@ def remove_repeats(
     removed = (
         found.select("content", "text_key", "start")
         .distinct()
-        .join(small_side(covered, 100), "content")
+        .join(small_side(covered), "content")
         .groupBy("text_key")
         .agg(
             F.flatten(
@@ -362,7 +362,7 @@ def remove_repeats(
         )
     )
     removed = stored(spark, removed, "removed")
-    return docs.join(small_side(removed, 200), "text_key", "left").mapInArrow(
+    return docs.join(small_side(removed), "text_key", "left").mapInArrow(
         _removed,
         "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, "
         "kept_sha256 string, kept binary",

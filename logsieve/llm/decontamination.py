@@ -128,7 +128,7 @@ def find_runs(spark: SparkSession, index: DataFrame, windows: DataFrame, slack:
     )
     start = F.col("at.positions") - F.col("offset")
     return (
-        index.join(small_side(anchors, 48), "term")
+        index.join(small_side(anchors), "term")
         .withColumn("at", F.explode(F.arrays_zip("text_keys", "positions")))
         .withColumn("start", F.explode(F.transform(shifts, lambda shift: start + shift)))
         .groupBy(F.col("at.text_keys").alias("text_key"), "run", "start")
@@ -217,7 +217,7 @@ def find_benchmark_text(
         .agg(F.collect_list(F.struct("start", "terms", "items")).alias("places"))
     )
     places = stored(spark, places, "places")
-    return docs.join(small_side(places, 2000), "text_key", "left").mapInArrow(
+    return docs.join(small_side(places), "text_key", "left").mapInArrow(
         lambda batches: _marked(batches, slack),
         "doc_id long, text_key long, n_words long, n_hit long, spans array<array<long>>, "
         "items array<string>",

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from logsieve.session import scratch_path
 
@@ -32,12 +35,30 @@ def stored(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def small_side(frame: DataFrame, row_bytes: int) -> DataFrame:
-    """``frame`` marked for broadcast if its counted rows fit the limit, else as it is.
+def row_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value of type ``kind`` takes, lists and texts in full."""
+    if isinstance(kind, StructType):
+        return reduce(add, [row_bytes(value[f.name], f.dataType) for f in kind.fields], F.lit(8))
+    if isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, ArrayType | StringType | BinaryType):
+            total = F.aggregate(value, F.lit(24).cast("long"), lambda x, y: x + row_bytes(y, kind.elementType))
+        else:
+            total = 24 + F.size(value) * row_bytes(F.get(value, F.lit(0)), kind.elementType)
+        return F.coalesce(total, F.lit(8)).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value) + 16, F.lit(8)).cast("long")
+    return F.lit(8).cast("long")
 
-    Give it a stored frame: the rows are counted first.
+
+def small_side(frame: DataFrame) -> DataFrame:
+    """``frame`` marked for broadcast if its measured size fits the limit, else for a merge join.
+
+    Give it a stored frame: it is read once to measure it. Spark by itself judges by the size of the
+    files, and compressed lists can take many times as much memory.
     """
-    return F.broadcast(frame) if frame.count() * row_bytes <= BROADCAST_BYTES else frame
+    size = reduce(add, [row_bytes(F.col(f.name), f.dataType) for f in frame.schema.fields], F.lit(16))
+    total = frame.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(frame) if total <= BROADCAST_BYTES else frame.hint("merge")
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:

@@ -36,15 +36,17 @@ SAMPLE_STRINGS = 2000
 def labelled_strings(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Samples for the models: (value, is_random).
 
-    Random strings are digests of numbers in three notations; ordinary ones are the words of at
-    most 500 documents, chosen by a hash of their id.
+    Random strings are digests of numbers in three notations; ordinary ones are the words of the
+    documents with 500 ids, chosen by a hash.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     random = spark.range(SAMPLE_STRINGS).select(
         F.explode(F.array(digest, F.base64(F.unhex(digest)), F.upper(F.substring(digest, 1, 24))))
     )
-    texts = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TEXTS)
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("([A-Za-z0-9_-]{4,})"), 1)))
+    # Ids are drawn first, so that no text leaves its task for the draw.
+    ids = docs.select("doc_id").where("doc_id is not null").distinct()
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
+    words = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.explode(F.regexp_extract_all("text", F.lit("([A-Za-z0-9_-]{4,})"), 1)))
     return random.toDF("value").withColumn("is_random", F.lit(True)).union(
         words.toDF("value").withColumn("is_random", F.lit(False))
     )

@@ -207,7 +207,7 @@ def candidate_sets(spark, docs: DataFrame, pairs: DataFrame, width: int) -> Data
     return (
         docs.select("text")
         .mapInArrow(whole, "node long, shingles binary")
-        .join(small_side(nodes, 16), "node", "left_semi")
+        .join(small_side(nodes), "node", "left_semi")
         .dropDuplicates(["node"])
     )
 
@@ -271,7 +271,7 @@ def link_similar_documents(
     )
     groups = components(spark, links)
 
-    placed = lists.join(small_side(stored(spark, groups, "groups"), 24), "node", "left").select(
+    placed = lists.join(small_side(stored(spark, groups, "groups")), "node", "left").select(
         "shingle", "node", "n_shingles", F.coalesce("component", "node").alias("component")
     )
     left, right = placed.alias("l"), placed.alias("r")
@@ -303,7 +303,7 @@ def link_similar_documents(
         groups = components(spark, links.union(more))
 
     members = sets.select("doc_id", "n_shingles", "node").join(
-        small_side(stored(spark, groups, "groups"), 24), "node", "left"
+        small_side(stored(spark, groups, "groups")), "node", "left"
     )
     members = members.select(
         "doc_id",

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
+KEPT_POWERS = SLICE_BYTES * 5 // 4
 
 _WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Which bytes belong to words that are split at ASCII white space.
@@ -32,7 +33,11 @@ _FOLDED[65:91] = _CODES[97:123]
 def small_batches(
     batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``size`` bytes of text, or a single row."""
+    """Cut batches so that each holds at most ``size`` bytes of text, or a single row.
+
+    At the end, memory that Arrow keeps for later goes back to the system: the process may wait for
+    its next task while others need the memory.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -42,6 +47,7 @@ def small_batches(
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +82,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _powers_to(length: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers["up"]) < length:
-        for name, factor in (("up", _MULTIPLIER), ("down", _INVERSE)):
-            steps = np.full(length, factor, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers["up"], _powers["down"]
+    """Powers of the multiplier and its inverse. Those for a very long text are not kept."""
+    if len(_powers["up"]) >= length:
+        return _powers["up"], _powers["down"]
+    found = []
+    for factor in (_MULTIPLIER, _INVERSE):
+        steps = np.full(length, factor, np.uint64)
+        steps[0] = 1
+        found.append(np.cumprod(steps, dtype=np.uint64))
+    if length <= KEPT_POWERS:
+        _powers.update(up=found[0], down=found[1])
+    return found[0], found[1]
 
 
 def span_hashes(
