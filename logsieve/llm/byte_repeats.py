@@ -292,6 +292,7 @@ def remove_repeats(
         which may end inside a character). All copies of a string go, the first one too. Null and
         empty texts have no bytes; rows that are equal remove each other.
     """
+    # Tables that grow with the documents are joined by merging, at every size alike.
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     found = stored(spark, stretches(docs, length, GRAM_BYTES), "stretches")
     variants = found.groupBy("gram", "content").agg(
@@ -311,7 +312,7 @@ def remove_repeats(
         wanted = stored(spark, wanted, "wanted")
         return (
             docs.select("text_key", "text")
-            .join(small_side(wanted), "text_key")
+            .join(wanted.hint("merge"), "text_key")
             .mapInArrow(_slices, "gram long, content long, bytes binary")
             .dropDuplicates(["gram", "content"])
         )
@@ -345,7 +346,7 @@ def remove_repeats(
     removed = (
         found.select("content", "text_key", "start")
         .distinct()
-        .join(small_side(covered), "content")
+        .join(covered.hint("merge"), "content")
         .groupBy("text_key")
         .agg(
             F.flatten(
@@ -362,7 +363,7 @@ def remove_repeats(
         )
     )
     removed = stored(spark, removed, "removed")
-    return docs.join(small_side(removed), "text_key", "left").mapInArrow(
+    return docs.join(removed.hint("merge"), "text_key", "left").mapInArrow(
         _removed,
         "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, "
         "kept_sha256 string, kept binary",
