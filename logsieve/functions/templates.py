@@ -73,6 +73,11 @@ def message_shape(content: Column) -> Column:
     return F.array_join(masked, " ")
 
 
+def template_of(content: Column) -> Column:
+    """The content as a template: every piece that holds a digit becomes ``<*>``, all else stays."""
+    return F.regexp_replace(content, r"[^ \t\n\x0B\f\r]*[0-9][^ \t\n\x0B\f\r]*", "<*>")
+
+
 @dataclass(frozen=True)
 class Template:
     priority: int

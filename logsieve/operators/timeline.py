@@ -116,6 +116,28 @@ def daily_error_trend(timed: DataFrame) -> DataFrame:
     )
 
 
+def host_share_change(timed: DataFrame) -> DataFrame:
+    """Per host and day, how the error share differs from that of the host's seven days before.
+
+    Hosts are ranked within the day, the one that worsened most first. A host's window holds one row
+    per day, a day's window one row per host.
+    """
+    is_error = F.when(F.col("level") == F.lit("error"), 1).otherwise(0)
+    daily = timed.groupBy("host", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(is_error).alias("_errors")
+    )
+    week = Window.partitionBy("host").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    shares = daily.withColumns(
+        {
+            "share": F.col("_errors") / F.col("n"),
+            "share_week": F.sum("_errors").over(week) / F.sum("n").over(week),
+        }
+    ).withColumn("change", F.col("share") - F.col("share_week"))
+    by_change = Window.partitionBy("day").orderBy(F.round("change", 9).desc_nulls_last())
+    rank = F.when(F.col("change").isNotNull(), F.dense_rank().over(by_change))
+    return shares.withColumn("rank", rank).drop("_errors")
+
+
 def burst_windows(timed: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Host-hours whose error count exceeds the host's mean by ``sigmas`` standard deviations.
 

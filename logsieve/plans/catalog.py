@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.templates import OTHER, message_shape
+from logsieve.functions.templates import OTHER, Catalog, message_shape, template_of
 from logsieve.operators import templates
 from logsieve.operators.lines import one_per_line
 from logsieve.operators.timeline import hour_start
 from logsieve.plans.views import CLASSIFIED_SQL, TIMED_SQL, event_copies, parsed_lines
+from logsieve.session import checkpoint_root, scratch_path
 from logsieve.sources.tables import catalog, log_lines
 
 
@@ -130,6 +133,49 @@ def cluster_unmatched_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def extend_catalog(
+    spark: SparkSession, root: str, min_lines: int = 10, output: str | None = None
+) -> DataFrame:
+    """Extend the catalog by the shapes of unmatched messages, and count the lines of each template.
+
+    The extended catalog is written to ``output``, a new folder, in the form of log_templates. A shape
+    needs ``min_lines`` lines and some fixed text; shapes with more lines come first. Old templates keep
+    their lines. Returns ``priority, template, is_new, n``.
+
+    Equal messages are counted once and for all before they are matched. Only shapes with enough
+    lines reach the driver, as the catalog does.
+    """
+    old = catalog(spark, root)
+    copies = event_copies(log_lines(spark, root))
+    rows = one_per_line(copies.select("line_key", "content", old.priority("content").alias("priority")))
+    unmatched = F.when(F.col("priority").isNull(), F.col("content"))
+    checkpoint_root(spark)
+    counts = rows.groupBy("priority", unmatched.alias("content")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    other = counts.where("priority is null")
+    shapes = (
+        other.groupBy(template_of(F.col("content")).alias("template"))
+        .agg(F.sum("n").alias("n"))
+        .where((F.col("n") >= min_lines) & ~F.col("template").rlike(r"\A(<\*>|[ \t\n\x0B\f\r])*\z"))
+        .orderBy(F.desc("n"), "template")
+        .collect()
+    )
+    proposed = Catalog.from_rows((k, "", r.template) for k, r in enumerate(shapes))
+    taken = other.groupBy(proposed.priority("content").alias("k")).agg(F.sum("n").alias("n")).collect()
+    found = sorted((r.k, r.n) for r in taken if r.k is not None)
+    used = {t.template_id for t in old.templates}
+    names = (name for k in itertools.count(1) if (name := f"N{k}") not in used)
+    last = old.templates[-1].priority if old.templates else 0
+    new = [(last + i, next(names), shapes[k].template, n) for i, (k, n) in enumerate(found, 1)]
+    kept = {r.priority: r.n for r in counts.where("priority is not null").select("priority", "n").collect()}
+    rows = [(t.priority, t.template_id, t.template, kept.get(t.priority, 0), False) for t in old.templates]
+    table = spark.createDataFrame(
+        rows + [(*row, True) for row in new],
+        "priority int, template_id string, template string, n bigint, is_new boolean",
+    )
+    table.select("priority", "template_id", "template").write.parquet(output or scratch_path(spark, "catalog"))
+    return table.select("priority", "template", "is_new", "n")
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 CLASSIFY_EVENTS_SQL = "WITH " + CLASSIFIED_SQL + """
 SELECT line_key, content, template_id FROM classified"""

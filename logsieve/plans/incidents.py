@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logsieve.operators import incidents
+from logsieve.operators import changes, incidents
 from logsieve.operators.lines import one_per_line
-from logsieve.plans.views import TIMED_SQL, event_copies
+from logsieve.plans.views import TIMED_SQL, event_copies, parsed_lines
 from logsieve.sources.tables import catalog, log_lines, window_labels
 
 
@@ -35,6 +36,23 @@ def failure_signatures(spark: SparkSession, root: str) -> DataFrame:
     return incidents.failure_signatures(timed, window_labels(spark, root))
 
 
+def change_impact(
+    spark: SparkSession, root: str, change_ids: tuple[str, ...] = ("E9", "E11")
+) -> DataFrame:
+    """Errors of a host before and after each restart or reload, to find changes that broke it.
+
+    ``change_ids`` are the templates of the messages that announce a change.
+    """
+    timed = parsed_lines(
+        log_lines(spark, root), "host", "event_time", "level", "template_id",
+        catalog=catalog(spark, root), timed=True,
+    )
+    announced = timed.where(F.col("template_id").isin(*change_ids)).select(
+        "line_key", "host", F.col("event_time").alias("changed_at"), "template_id"
+    )
+    return changes.change_impact(announced, timed.where("level = 'error'"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 FLEET_INCIDENTS_SQL = "WITH " + TIMED_SQL + """,
 errors AS (
@@ -73,3 +91,18 @@ totals AS (
   FROM counts, totals
 )
 SELECT *, share_failure / nullif(share_normal, 0) AS lift FROM shares"""
+
+
+CHANGE_IMPACT_SQL = "WITH " + TIMED_SQL + """,
+errors AS (SELECT host, event_time AS t, template_id FROM timed WHERE level = 'error')
+SELECT c.line_key, c.host, c.event_time AS changed_at, c.template_id,
+       count(*) FILTER (WHERE e.t >= c.event_time - INTERVAL 1 HOUR AND e.t < c.event_time) AS errors_before,
+       count(*) FILTER (WHERE e.t > c.event_time AND e.t <= c.event_time + INTERVAL 1 HOUR) AS errors_after,
+       list_sort(list_filter(
+         coalesce(list(DISTINCT e.template_id) FILTER (WHERE e.t > c.event_time AND e.t <= c.event_time + INTERVAL 1 HOUR), []),
+         lambda x: NOT list_contains(coalesce(list(DISTINCT e.template_id) FILTER (
+           WHERE e.t >= c.event_time - INTERVAL 7 DAY AND e.t < c.event_time), []), x))) AS new_ids
+FROM timed c LEFT JOIN errors e
+  ON e.host = c.host AND e.t BETWEEN c.event_time - INTERVAL 7 DAY AND c.event_time + INTERVAL 1 HOUR
+WHERE c.template_id IN ('E9', 'E11')
+GROUP BY c.line_key, c.host, c.event_time, c.template_id"""

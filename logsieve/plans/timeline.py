@@ -75,6 +75,11 @@ def daily_error_trend(spark: SparkSession, root: str) -> DataFrame:
     return timeline.daily_error_trend(_timed(spark, root))
 
 
+def host_level_share_change(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts ranked per day by how much their error share rose over their own week before."""
+    return timeline.host_share_change(_timed(spark, root, "host"))
+
+
 def burst_windows(spark: SparkSession, root: str) -> DataFrame:
     """Host-hours whose error lines exceed the host's mean by three standard deviations."""
     return timeline.burst_windows(_timed(spark, root, "host"))
@@ -164,6 +169,15 @@ SELECT day, n, n_error, n_error / n AS share,
   sum(n_error) OVER w / sum(n) OVER w AS share_7d
 FROM d WINDOW w AS (ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""
 
+HOST_LEVEL_SHARE_CHANGE_SQL = "WITH " + TIMED_SQL + """,
+d AS (SELECT host, CAST(event_time AS DATE) AS day, count(*) AS n,
+             count(*) FILTER (WHERE level = 'error') AS e FROM timed GROUP BY 1, 2),
+s AS (SELECT host, day, n, e / n AS share, sum(e) OVER w / sum(n) OVER w AS share_week FROM d
+      WINDOW w AS (PARTITION BY host ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT *, share - share_week AS change, CASE WHEN share_week IS NOT NULL THEN
+         dense_rank() OVER (PARTITION BY day ORDER BY round(share - share_week, 9) DESC NULLS LAST) END AS rank
+FROM s"""
+
 BURST_WINDOWS_SQL = "WITH " + TIMED_SQL + """,
 h AS (SELECT host, date_trunc('hour', event_time) AS window_start,
              count(*) FILTER (WHERE level = 'error') AS n_error FROM timed GROUP BY 1, 2),

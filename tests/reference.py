@@ -22,6 +22,8 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
 
 
 def _value(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
     if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
         return None
     if hasattr(v, "isoformat"):
