@@ -45,6 +45,32 @@ def event_field(line: Column | str, group: int, parsed: Column | None = None) ->
     return F.when(parsed, F.regexp_extract(line, EVENT_PATTERN, group))
 
 
+def event_text(line: Column | str = "line") -> Column:
+    """The part of a line from its first bracket on that the event pattern matches; '' for none.
+
+    Give it to :func:`event_parts` as a column of its own, so that the pattern runs once per line.
+    """
+    line = _col(line)
+    return F.when(line.contains(EVENT_MARKER), F.regexp_extract(line, EVENT_PATTERN, 0)).otherwise("")
+
+
+def event_parts(event: Column | str) -> dict[str, Column]:
+    """``time_text``, ``level`` and ``content``, cut from a non-empty :func:`event_text`.
+
+    The pattern's first two groups are as short as possible, so they end where the first bracket
+    and space follow that can end them.
+    """
+    event = _col(event)
+    middle = F.instr(event, EVENT_MARKER)
+    rest = F.substring(event, middle + len(EVENT_MARKER), F.length(event))
+    end = F.instr(rest, "] ")
+    return {
+        "time_text": F.substring(event, F.lit(2), middle - 2),
+        "level": F.substring(rest, F.lit(1), end - 1),
+        "content": F.substring(rest, end + 2, F.length(event)),
+    }
+
+
 def event_columns(line: Column | str = "line") -> dict[str, Column]:
     """``parsed``, ``time_text``, ``level`` and ``content`` of a raw line, as named columns."""
     line = _col(line)

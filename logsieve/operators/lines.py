@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.parsing import EVENT_PATTERN, event_columns, is_parsed
+from logsieve.functions.parsing import EVENT_PATTERN, event_parts, event_text, is_parsed
 from logsieve.session import checkpoint_root
 
 
@@ -43,9 +43,22 @@ def line_view(log_lines: DataFrame, *columns: Column | str, **named: Column) ->
     return one_per_line(log_lines.select(*cols))
 
 
+def with_event_fields(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``parsed, time_text, level, content``; the fields are null where a line does not parse.
+
+    The pattern runs once per row: exploding a one-element array keeps the optimizer from copying
+    it into each field.
+    """
+    event = F.explode(F.array(event_text(line))).alias("_event")
+    parsed = F.col("_event") != ""
+    fields = {name: F.when(parsed, part) for name, part in event_parts("_event").items()}
+    return lines.select("*", event).withColumns({"parsed": parsed, **fields}).drop("_event")
+
+
 def parsed_view(log_lines: DataFrame, *columns: Column | str, **named: Column) -> DataFrame:
     """One row per line with its event fields, ``parsed`` included, plus extra columns."""
-    return line_view(log_lines, *columns, **event_columns("line"), **named)
+    fields = ("parsed", "time_text", "level", "content")
+    return line_view(with_event_fields(log_lines), *columns, *fields, **named)
 
 
 def dedupe_lines(log_lines: DataFrame) -> DataFrame:

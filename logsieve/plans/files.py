@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsieve.functions.parsing import event_columns
 from logsieve.operators import files
+from logsieve.operators.lines import with_event_fields
 from logsieve.plans.views import EVENT_PATTERN_SQL
 from logsieve.sources.tables import log_lines
 
@@ -15,10 +15,7 @@ def assemble_multiline_events(spark: SparkSession, root: str) -> DataFrame:
 
     One row per event: the key of its first line, host, file, level, number of lines and text.
     """
-    fields = event_columns("line")
-    lines = files.located_lines(
-        log_lines(spark, root), fields["parsed"].alias("parsed"), fields["level"].alias("level"), "line"
-    )
+    lines = files.located_lines(with_event_fields(log_lines(spark, root)), "parsed", "level", "line")
     return files.assemble_events(lines)
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.parsing import EVENT_PATTERN, client_address, event_columns, is_parsed
+from logsieve.functions.parsing import client_address, event_parts, event_text
 from logsieve.functions.templates import Catalog
 from logsieve.functions.timeparts import TIME_PARTS_PATTERN, event_time, time_parts_of_run
-from logsieve.operators.lines import one_per_line
+from logsieve.operators.lines import one_per_line, with_event_fields
 
 # Derived fields a view can provide besides the raw log_lines columns.
 EVENT_FIELDS = ("time_text", "level", "content")
@@ -34,12 +34,9 @@ def event_copies(
     ``timed``, ``weekday, month, day, hour`` (dropping rows without them) with ``with_parts``,
     and ``client`` (dropping rows without one) with ``with_client``.
     """
-    line = F.col("line")
-    # After the filter every row parses, so the groups are extracted without a second check.
-    frame = log_lines.where(is_parsed(line)).select(
-        "*",
-        *[F.regexp_extract(line, EVENT_PATTERN, i + 1).alias(n) for i, n in enumerate(EVENT_FIELDS)],
-    )
+    # The pattern runs once per line: '' stands for lines that don't parse, which are left out.
+    event = F.explode(F.array_remove(F.array(event_text("line")), "")).alias("_event")
+    frame = log_lines.select("*", event).withColumns(event_parts("_event")).drop("_event")
     if catalog is not None:
         frame = frame.withColumn("template_id", catalog.template_id(F.col("content")))
     if timed:
@@ -77,8 +74,7 @@ def parsed_lines(log_lines: DataFrame, *columns, **options) -> DataFrame:
 def all_lines(log_lines: DataFrame, *columns) -> DataFrame:
     """One row per line, parsed or not, with ``line_key``, ``parsed``, the event fields and
     the requested raw columns (event fields are null for unparsed lines)."""
-    fields = event_columns("line")
-    frame = log_lines.select("*", *[expr.alias(name) for name, expr in fields.items()])
+    frame = with_event_fields(log_lines)
     return one_per_line(frame.select("line_key", *_without_key(columns)))
 
 
