@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from logsieve.llm.texts import small_batches
 
 END_ID = 2
 BLOCK_BYTES = 1 << 18
-KEPT_WORDS = 150_000
+KEPT_WORDS = 250_000
 # Unicode white space. The tokenizer splits at least where a word ends; the last white space
 # before a word is split off, and a single space stays with the word.
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -39,7 +40,11 @@ def _pattern(token: tokenizers.AddedToken) -> str:
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that encodes each different word once."""
+    """A byte-level BPE tokenizer that encodes each different word once.
+
+    Words are remembered in two generations. When the newer one is full, it becomes the older one,
+    and words not met since then are forgotten.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,7 +52,9 @@ class Encoder:
         added = list(self.tokenizer.get_added_tokens_decoder().values())
         added.sort(key=lambda x: len(x.content), reverse=True)
         self.added = re.compile(f"({'|'.join(map(_pattern, added))})") if added else None
-        self.known: dict[str, bytes] = {}
+        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         """Words that are encoded apart; added tokens of the vocabulary stay whole."""
@@ -57,18 +64,48 @@ class Encoder:
             found += [token, *_WORDS.findall(after)]
         return found
 
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _encode_lines(self, words: list[str]) -> list[bytes]:
+        """Encode words without line breaks as the lines of one text, which is faster."""
+        text = "\n".join([*words, ""])
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        ends = np.flatnonzero(ids == self.newline[0]) * 4
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        data = ids.tobytes()
+        starts = [0, *(ends[:-1] + 4).tolist()]
+        return [data[start:end] for start, end in zip(starts, ends.tolist(), strict=True)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Have all ``words`` in the newer generation, from the older one or the tokenizer."""
+        if len(self.recent) > KEPT_WORDS:
+            self.older, self.recent = self.recent, {}
+        lines, apart = [], []
+        for word in words:
+            if word in self.recent:
+                continue
+            known = self.older.get(word)
+            if known is not None:
+                self.recent[word] = known
+            elif word.isspace() or (self.added and self.added.search(word)):
+                apart.append(word)
+            else:
+                lines.append(word)
+        if apart:
+            self.recent.update(zip(apart, self._encode_apart(apart), strict=True))
+        if lines:
+            self.recent.update(zip(lines, self._encode_lines(lines), strict=True))
+
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """Ids of each text followed by ``end_id``."""
         split = [self.split(x) for x in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words} - self.known.keys())
-        for word, found in zip(
-            new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True
-        ):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(set(chain.from_iterable(split)))
         end = np.array([end_id], "<u4").tobytes()
-        known = self.known.__getitem__
+        known = self.recent.__getitem__
         return [np.frombuffer(b"".join([*map(known, x), end]), "<u4") for x in split]
 
 
