@@ -242,7 +242,7 @@ def link_similar_documents(
     )
     postings = (
         sets.where("leading is not null")
-        .select(F.explode("leading").alias("shingle"), "node", "n_shingles")
+        .select(F.posexplode("leading").alias("place", "shingle"), "node", "n_shingles")
         .select(
             "*",
             F.lag("node").over(in_list).alias("before"),
@@ -272,28 +272,32 @@ def link_similar_documents(
     groups = components(spark, links)
 
     placed = lists.join(small_side(stored(spark, groups, "groups")), "node", "left").select(
-        "shingle", "node", "n_shingles", F.coalesce("component", "node").alias("component")
+        "shingle",
+        "node",
+        F.coalesce("component", "node").alias("component"),
+        "n_shingles",
+        # How many elements its set has after this one, in the order of all sets.
+        F.expr("n_shingles - place - 1").alias("rest"),
     )
     left, right = placed.alias("l"), placed.alias("r")
+    needed = f"ceil({percent} * (l.n_shingles + r.n_shingles) / {100 + percent})"
     apart = (
+        # After the first element that two sets share, both must have enough others to reach the
+        # overlap. So sets with many elements of their own never meet, however many there are.
         left.join(
             right,
             F.expr(
-                "l.shingle = r.shingle and l.component <> r.component and l.node < r.node and 100 * "
-                "least(l.n_shingles, r.n_shingles) >= "
-                f"{percent} * greatest(l.n_shingles, r.n_shingles)"
+                "l.shingle = r.shingle and l.component <> r.component and l.node < r.node "
+                f"and 1 + least(l.rest, r.rest) >= {needed}"
             ),
         )
         .groupBy(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .agg(
             F.count("*").alias("shared"),
-            F.first(F.col("l.n_shingles") + F.col("r.n_shingles")).alias("both"),
-            F.first(F.greatest("l.n_shingles", "r.n_shingles")).alias("larger"),
-        )
-        # Beyond its leading shingles, the larger set has too few to make up for a low count.
-        .where(
-            f"shared + ceil({percent} * larger / 100) - 1 >= {percent} * both / {100 + percent}"
+            F.least(F.min("l.rest"), F.min("r.rest")).alias("rest"),
+            F.first(F.expr(needed)).alias("needed"),
         )
+        .where("shared + rest >= needed")
         .select("a", "b")
         .join(chained, ["a", "b"], "left_anti")
     )
