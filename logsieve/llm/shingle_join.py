@@ -25,6 +25,8 @@ FREQUENT = 1 << 16
 #: Shingles are counted within parts of this size; those found three times or more are summed up.
 COUNTED_SHINGLES = 1 << 20
 GROUP_ROWS = 256
+#: About how many sets of a crowded shingle are compared with as many others in one block.
+BLOCK_SETS = 512
 #: Members of a posting list are chained in one of so many orders, by classes of similar size.
 ORDERS = 8
 SIZE_CLASSES = 4
@@ -187,6 +189,60 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def similar_in_blocks(
+    spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
+    """Those of the pairs (a, b) of set keys that reach the similarity, for pairs in crowds.
+
+    ``shingle`` is one that both sets of a pair have. Pairs with the same one are compared together,
+    so that a set travels once per block and not once per pair. A shingle with many sets is
+    dealt over many blocks.
+    """
+
+    def search(found: pa.Table, whole: pa.Table) -> pa.Table:
+        if not found.num_rows:
+            return found.select(["a", "b"])
+        values = whole.column("shingles").to_pylist()
+        known = {
+            node: np.frombuffer(value, np.uint64)
+            for node, value in zip(whole.column("node").to_pylist(), values, strict=True)
+        }
+        found = found.select(["a", "b"]).sort_by("a")
+        first = found.column("a").to_numpy()
+        edges = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist(), len(first)]
+        others = [known[node] for node in found.column("b").to_pylist()]
+        linked = []
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            own, near = known[first[start]], others[start:stop]
+            sizes = np.array([len(x) for x in near])
+            needed = required_overlap(len(own), sizes, percent)
+            linked.append(overlaps(own, near, needed) >= needed)
+        return found.filter(pa.array(np.concatenate(linked)))
+
+    crowds = (
+        pairs.select("shingle", F.explode(F.array("a", "b")).alias("node"))
+        .groupBy("shingle")
+        .agg(F.ceil(F.approx_count_distinct("node") / BLOCK_SETS).alias("parts"))
+        .where("parts > 1")
+    )
+    dealt = pairs.join(small_side(stored(spark, crowds, "crowds")), "shingle", "left").select(
+        "a",
+        "b",
+        "shingle",
+        F.expr("pmod(xxhash64(a), coalesce(parts, 1))").alias("row"),
+        F.expr("pmod(xxhash64(b), coalesce(parts, 1))").alias("col"),
+    )
+    block = ["shingle", "row", "col"]
+    # Both sides come from the same pairs; new names keep their columns apart.
+    places = [F.col(name).alias(f"set_{name}") for name in block]
+    nodes = dealt.select(*places, F.explode(F.array("a", "b")).alias("node")).distinct()
+    return (
+        dealt.groupBy(*block)
+        .cogroup(nodes.join(sets, "node").groupBy(*[f"set_{name}" for name in block]))
+        .applyInArrow(search, "a long, b long")
+    )
+
+
 def candidate_sets(spark, docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """The whole shingle sets of all keys in pairs, one row per key."""
 
@@ -296,14 +352,16 @@ def link_similar_documents(
             F.count("*").alias("shared"),
             F.least(F.min("l.rest"), F.min("r.rest")).alias("rest"),
             F.first(F.expr(needed)).alias("needed"),
+            F.min("l.shingle").alias("shingle"),
         )
         .where("shared + rest >= needed")
-        .select("a", "b")
+        .select("a", "b", "shingle")
         .join(chained, ["a", "b"], "left_anti")
     )
     apart = stored(spark, apart, "pairs")
     if not apart.isEmpty():
-        more = similar(apart, candidate_sets(spark, docs, apart, width), percent)
+        whole = stored(spark, candidate_sets(spark, docs, apart, width), "whole-sets")
+        more = stored(spark, similar_in_blocks(spark, apart, whole, percent), "similar")
         groups = components(spark, links.union(more))
 
     members = sets.select("doc_id", "n_shingles", "node").join(
