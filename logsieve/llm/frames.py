@@ -25,6 +25,11 @@ def stored(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
     Later steps then start from files, so that a lost executor never repeats earlier steps. The
     shuffle files of this step are of no more use then, and removed.
     """
+    return written(spark, frame, label)[0]
+
+
+def written(spark: SparkSession, frame: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Like ``stored``, and also returns the new folder, so that it can be deleted early."""
     path = scratch_path(spark, label)
     before = spark.conf.get(CLEANUP)
     spark.conf.set(CLEANUP, "true")
@@ -32,7 +37,7 @@ def stored(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
         frame.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), path
 
 
 def row_bytes(value: Column, kind: DataType) -> Column:
