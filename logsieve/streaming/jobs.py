@@ -25,6 +25,7 @@ from logsieve.functions.templates import OTHER, Catalog, message_shape
 from logsieve.functions.timeparts import event_time, time_parts
 from logsieve.operators.timeline import hour_start, unpivot_time_features
 from logsieve.operators.words import count_words
+from logsieve.plans.views import event_copies
 from logsieve.session import path_exists
 from logsieve.sources.tables import LOG_LINES, SCHEMAS
 
@@ -328,19 +329,26 @@ def stream_new_message_alerts(
 
 # --- Event-time windows -----------------------------------------------------------------------
 
-def _well_dated(stream: DataFrame, checkpoint: str, sink: str) -> DataFrame:
-    """Lines not dated more than a day after their arrival.
+def _dated_events(stream: DataFrame, catalog: Catalog, checkpoint: str, sink: str) -> DataFrame:
+    """Parsed lines with their event fields, ``event_time`` and ``template_id``, without those dated
+    more than a day after their arrival.
 
     One line with a far future date would move the watermark there and make all later lines too
-    late. Such lines are written to ``<sink>-misdated`` instead.
+    late. Such lines are written to ``<sink>-misdated`` instead. The event pattern runs once per
+    line, not once per template.
     """
-    dated = event_time(event_columns("line")["time_text"])
+    dated = event_copies(stream, timed=True)
     arrival = F.coalesce("ingested_at", F.localtimestamp())
-    misdated = F.coalesce(dated > arrival + F.expr("interval 1 day"), F.lit(False))
+    misdated = F.col("event_time") > arrival + F.expr("interval 1 day")
     run_to_end(
-        stream.where(misdated), f"{checkpoint}-misdated", f"{sink}-misdated", lambda batch, _: batch
+        dated.where(misdated).select(*stream.columns),
+        f"{checkpoint}-misdated",
+        f"{sink}-misdated",
+        lambda batch, _: batch,
     )
-    return stream.where(~misdated)
+    events = dated.where(~misdated).withColumn("template_id", catalog.template_id("content"))
+    # Watermarks need the session-zone timestamp type; the jobs run with a UTC session.
+    return events.withColumn("event_time", F.col("event_time").cast("timestamp"))
 
 
 def stream_windowed_template_counts(
@@ -355,17 +363,9 @@ def stream_windowed_template_counts(
     """Lines per template in hourly event-time windows; a window is written once the
     watermark (latest event time minus ``lateness``) passes its end, and rows for windows
     already closed are dropped. Copies are dropped within the watermark."""
-    fields = event_columns("line")
     timed = (
-        _well_dated(log_stream(spark, landing, files_per_batch), checkpoint, sink)
-        .where(is_parsed(F.col("line")))
-        .select(
-            "line_key",
-            # Watermarks need the session-zone timestamp type; the jobs run with a UTC session.
-            event_time(fields["time_text"]).cast("timestamp").alias("event_time"),
-            catalog.template_id(fields["content"]).alias("template_id"),
-        )
-        .where(F.col("event_time").isNotNull())
+        _dated_events(log_stream(spark, landing, files_per_batch), catalog, checkpoint, sink)
+        .select("line_key", "event_time", "template_id")
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["line_key"])
     )
@@ -407,18 +407,9 @@ def stream_anomaly_scoring(
     from logsieve.operators import anomaly
 
     model = PipelineModel.load(model_path)
-    fields = event_columns("line")
     timed = (
-        _well_dated(log_stream(spark, landing, files_per_batch), checkpoint, sink)
-        .where(is_parsed(F.col("line")))
-        .select(
-            "line_key",
-            "host",
-            event_time(fields["time_text"]).cast("timestamp").alias("event_time"),
-            fields["level"].alias("level"),
-            catalog.template_id(fields["content"]).alias("template_id"),
-        )
-        .where(F.col("event_time").isNotNull())
+        _dated_events(log_stream(spark, landing, files_per_batch), catalog, checkpoint, sink)
+        .select("line_key", "host", "event_time", "level", "template_id")
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["line_key"])
     )

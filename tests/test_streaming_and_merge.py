@@ -9,6 +9,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from logsieve.functions.parsing import EVENT_PATTERN
 from logsieve.functions.templates import Catalog
 from logsieve.plans import levels
 from logsieve.plans.keyed_table import merge_batch, read_structured_events
@@ -155,3 +158,18 @@ def test_each_kind_of_new_message_raises_one_alert(spark, tmp_path):
     both = first | {("Disk <*> full", 6, "Disk sdc3 full")}
     assert alerts() == both
     assert alerts() == both  # a restart without new files
+
+
+@pytest.mark.parametrize(
+    "job, more", [(jobs.stream_anomaly_scoring, ["model"]), (jobs.stream_windowed_template_counts, [])]
+)
+def test_stream_runs_the_event_pattern_once_per_line(spark, tmp_path, monkeypatch, job, more):
+    plans = []
+    monkeypatch.setattr("pyspark.ml.PipelineModel.load", lambda path: None)
+    monkeypatch.setattr(jobs, "read_sink", lambda *_: None)
+    monkeypatch.setattr(
+        jobs, "run_to_end", lambda stream, *_: plans.append(stream._jdf.queryExecution().analyzed().toString())
+    )
+    _land(spark, str(tmp_path / "landing"), ROWS, "slice=0000")
+    job(spark, str(tmp_path / "landing"), Catalog.from_rows(DEFAULT_TEMPLATES), *more, "checkpoint", "sink")
+    assert [plan.count(EVENT_PATTERN) for plan in plans] == [1] * len(plans) != []
