@@ -163,7 +163,7 @@ def test_each_kind_of_new_message_raises_one_alert(spark, tmp_path):
 @pytest.mark.parametrize(
     "job, more", [(jobs.stream_anomaly_scoring, ["model"]), (jobs.stream_windowed_template_counts, [])]
 )
-def test_stream_runs_the_event_pattern_once_per_line(spark, tmp_path, monkeypatch, job, more):
+def test_event_time_stream_runs_the_event_pattern_once_per_line(spark, tmp_path, monkeypatch, job, more):
     plans = []
     monkeypatch.setattr("pyspark.ml.PipelineModel.load", lambda path: None)
     monkeypatch.setattr(jobs, "read_sink", lambda *_: None)
