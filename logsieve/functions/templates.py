@@ -41,6 +41,12 @@ def template_regex(template: str) -> str:
     return r"\A" + body + r"\z"
 
 
+def regex_of(template: Column) -> Column:
+    """:func:`template_regex` of a column of templates."""
+    literal = F.regexp_replace(template, _REGEX_META.pattern, r"\\$1")
+    return F.concat(F.lit(r"\A"), F.replace(literal, F.lit(r"<\*>"), F.lit(WILDCARD_REGEX)), F.lit(r"\z"))
+
+
 def capture_regex(template: str) -> str:
     """Like :func:`template_regex`, with one group per ``<*>``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.templates import OTHER, Catalog
+from logsieve.functions.templates import OTHER, SHAPE_SEPARATORS, WILDCARD, Catalog, regex_of, template_of
 from logsieve.operators.lines import one_per_line
 
 
@@ -153,3 +153,51 @@ def sample_lines_per_template(candidates: DataFrame, k: int = 3) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("template_id", F.col("rank").cast("int").alias("rank"), "line_key", "line")
     )
+
+
+def first_shape_matches(contents: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Messages per shape of ``shapes``, each message counted for its first match: ``rank, n``.
+
+    ``contents`` holds ``content, n``; ``shapes`` holds ``rank, template``, made by
+    :func:`~logsieve.functions.templates.template_of`. A message fits a shape when both have the same
+    white space and every piece is equal or stands for a wildcard. So each message is masked once in
+    every way in which shapes with its white space are, and looked up by equality: the work does not
+    grow with messages times shapes. Only shapes from messages that held ``<*>`` within a piece need
+    a regex, and only against messages with their white space.
+    """
+    def laid_out(frame: DataFrame, text: str) -> DataFrame:
+        pieces = F.filter(F.split(text, SHAPE_SEPARATORS), lambda p: p != "")
+        layout = F.regexp_replace(text, r"[^ \t\n\x0B\f\r]+", "_")
+        return frame.withColumns({"_layout": layout, "_pieces": pieces})
+
+    inside = F.col("template").rlike(r"[^ \t\n\x0B\f\r]<\*>|<\*>[^ \t\n\x0B\f\r]")
+    shapes = laid_out(shapes, "template")
+    whole = shapes.where(~inside).select("rank", "_layout", F.col("_pieces").alias("_masked"))
+    masks = whole.select(
+        "_layout", F.transform("_masked", lambda p: p == WILDCARD).alias("_mask")
+    ).distinct()
+    contents = contents.withColumn("_shape", template_of(F.col("content")))
+    kinds = laid_out(contents.select("_shape").distinct(), "_shape")
+    masked = F.zip_with("_pieces", "_mask", lambda p, wild: F.when(wild, WILDCARD).otherwise(p))
+    by_shape = (
+        kinds.join(masks, "_layout")
+        .select("_shape", "_layout", masked.alias("_masked"))
+        .join(whole, ["_layout", "_masked"])
+        .groupBy("_shape")
+        .agg(F.min("rank").alias("_by_shape"))
+    )
+    partial = shapes.where(inside).select("rank", "_layout", regex_of(F.col("template")).alias("_regex"))
+    by_regex = (
+        laid_out(contents.select("content"), "content")
+        .join(partial, "_layout")
+        .where(F.rlike("content", F.col("_regex")))
+        .groupBy("content")
+        .agg(F.min("rank").alias("_by_regex"))
+    )
+    return (
+        contents.join(by_shape, "_shape", "left")
+        .join(by_regex, "content", "left")
+        .groupBy(F.least("_by_shape", "_by_regex").alias("rank"))
+        .agg(F.sum("n").alias("n"))
+        .where("rank is not null")
+    )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import itertools
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.templates import OTHER, Catalog, message_shape, template_of
 from logsieve.operators import templates
-from logsieve.operators.lines import one_per_line
+from logsieve.operators.lines import number_lines, one_per_line
 from logsieve.operators.timeline import hour_start
 from logsieve.plans.views import CLASSIFIED_SQL, TIMED_SQL, event_copies, parsed_lines
 from logsieve.session import checkpoint_root, scratch_path
@@ -142,36 +142,47 @@ def extend_catalog(
     needs ``min_lines`` lines and some fixed text; shapes with more lines come first. Old templates keep
     their lines. Returns ``priority, template, is_new, n``.
 
-    Equal messages are counted once and for all before they are matched. Only shapes with enough
-    lines reach the driver, as the catalog does.
+    Equal messages are counted once and for all before they are matched. Shapes may be many, so they
+    are ranked, matched and numbered as tables; only the old catalog passes through the driver.
     """
     old = catalog(spark, root)
-    copies = event_copies(log_lines(spark, root))
-    rows = one_per_line(copies.select("line_key", "content", old.priority("content").alias("priority")))
-    unmatched = F.when(F.col("priority").isNull(), F.col("content"))
+    # Exploding keeps the optimizer from matching the templates once for each use of the priority.
+    copies = event_copies(log_lines(spark, root)).select(
+        "line_key", "content", F.explode(F.array(old.priority("content"))).alias("priority")
+    )
+    unmatched = F.when(F.col("priority").isNull(), F.col("content")).alias("content")
+    rows = one_per_line(copies.select("line_key", "priority", unmatched))
     checkpoint_root(spark)
-    counts = rows.groupBy("priority", unmatched.alias("content")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    other = counts.where("priority is null")
-    shapes = (
+    counts = rows.groupBy("priority", "content").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    other = counts.where("priority is null").select("content", "n")
+    proposed = (
         other.groupBy(template_of(F.col("content")).alias("template"))
-        .agg(F.sum("n").alias("n"))
-        .where((F.col("n") >= min_lines) & ~F.col("template").rlike(r"\A(<\*>|[ \t\n\x0B\f\r])*\z"))
-        .orderBy(F.desc("n"), "template")
-        .collect()
+        .agg(F.sum("n").alias("_lines"))
+        .where((F.col("_lines") >= min_lines) & ~F.col("template").rlike(r"\A(<\*>|[ \t\n\x0B\f\r])*\z"))
     )
-    proposed = Catalog.from_rows((k, "", r.template) for k, r in enumerate(shapes))
-    taken = other.groupBy(proposed.priority("content").alias("k")).agg(F.sum("n").alias("n")).collect()
-    found = sorted((r.k, r.n) for r in taken if r.k is not None)
+    ranked = number_lines(proposed, (F.desc("_lines"), F.asc("template"))).select(
+        F.col("line_id").alias("rank"), "template"
+    ).checkpoint()
+    taken = templates.first_shape_matches(other, ranked).join(ranked, "rank")
+    new = number_lines(taken, (F.asc("rank"),))
+    # The k-th name N1, N2, ... that no old template has.
     used = {t.template_id for t in old.templates}
-    names = (name for k in itertools.count(1) if (name := f"N{k}") not in used)
+    numbers = sorted(int(name[1:]) for name in used if re.fullmatch("N[1-9][0-9]*", name))
+    free = F.col("line_id")
+    for number in numbers:
+        free = free + F.when(free >= number, 1).otherwise(0)
     last = old.templates[-1].priority if old.templates else 0
-    new = [(last + i, next(names), shapes[k].template, n) for i, (k, n) in enumerate(found, 1)]
+    new = new.select(
+        (F.col("line_id") + last).cast("int").alias("priority"),
+        F.concat(F.lit("N"), free.cast("string")).alias("template_id"),
+        "template", "n", F.lit(True).alias("is_new"),
+    )
     kept = {r.priority: r.n for r in counts.where("priority is not null").select("priority", "n").collect()}
-    rows = [(t.priority, t.template_id, t.template, kept.get(t.priority, 0), False) for t in old.templates]
-    table = spark.createDataFrame(
-        rows + [(*row, True) for row in new],
+    before = spark.createDataFrame(
+        [(t.priority, t.template_id, t.template, kept.get(t.priority, 0), False) for t in old.templates],
         "priority int, template_id string, template string, n bigint, is_new boolean",
     )
+    table = before.union(new).checkpoint()
     table.select("priority", "template_id", "template").write.parquet(output or scratch_path(spark, "catalog"))
     return table.select("priority", "template", "is_new", "n")
 

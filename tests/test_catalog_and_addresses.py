@@ -32,6 +32,16 @@ def test_extended_catalog_takes_the_unmatched_lines(spark, tmp_path):
     assert counts == {"E1": 4, "N2": 7, "N3": 2, "OTHER": 19}
 
 
+def test_shapes_with_a_wildcard_inside_a_piece_take_their_lines_too(spark, tmp_path):
+    contents = ["x<*>y up"] * 4 + ["x5y up", "x6y up", "xay up"] + ["z.9 (up"] * 2
+    lines = [f"[Mon Jan 01 00:00:00 2024] [error] {c}" for c in contents]
+    root = write_tables(spark, str(tmp_path / "tables"), lines=lines, templates=[(3, "N2", "never seen")])
+    rows = catalog.extend_catalog(spark, root, min_lines=2).orderBy("priority").collect()
+    assert [tuple(r) for r in rows] == [
+        (3, "never seen", False, 0), (4, "x<*>y up", True, 7), (5, "<*> (up", True, 2),
+    ]
+
+
 def test_every_address_gets_a_stable_pseudonym(spark, tmp_path):
     lines = [
         "[client 192.0.2.9] from 192.0.2.9:80, then 192.0.2.10.",
