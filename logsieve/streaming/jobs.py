@@ -20,9 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.parsing import EVENT_PATTERN, event_columns, is_parsed
+from logsieve.functions.parsing import EVENT_PATTERN, is_parsed
 from logsieve.functions.templates import OTHER, Catalog, message_shape
-from logsieve.functions.timeparts import event_time, time_parts
+from logsieve.functions.timeparts import time_parts
+from logsieve.operators.lines import with_event_fields
 from logsieve.operators.timeline import hour_start, unpivot_time_features
 from logsieve.operators.words import count_words
 from logsieve.plans.views import event_copies
@@ -202,12 +203,11 @@ def stream_structure_logs(
 ) -> DataFrame:
     """Append each newly arrived line once to a structured sink, with its first arrival."""
     def transform(first: DataFrame) -> DataFrame:
-        fields = event_columns("line")
-        return first.select(
+        return with_event_fields(first).select(
             "line_key",
             "host",
-            *[fields[name].alias(name) for name in ("parsed", "time_text", "level", "content")],
-            catalog.template_id(fields["content"]).alias("template_id"),
+            *("parsed", "time_text", "level", "content"),
+            catalog.template_id("content").alias("template_id"),
             F.col("ingested_at").alias("first_ingested_at"),
         )
 
@@ -235,14 +235,11 @@ def stream_burst_alerts(
     of alerted host-hours to ``<sink>/counts``. A replayed batch ignores its own earlier output,
     so it writes the same rows again.
     """
-    line = F.col("line")
-    fields = event_columns("line")
     errors = (
-        log_stream(spark, landing, files_per_batch)
+        event_copies(log_stream(spark, landing, files_per_batch), timed=True)
+        .where(F.col("level") == F.lit("error"))
+        .select("line_key", "host", "event_time")
         .dropDuplicates(["line_key"])
-        .where(is_parsed(line) & (fields["level"] == F.lit("error")))
-        .select("host", event_time(fields["time_text"]).alias("event_time"))
-        .where(F.col("event_time").isNotNull())
         .groupBy("host", hour_start().alias("window_start"))
         .agg(F.count(F.lit(1)).alias("n_error"))
     )
@@ -307,11 +304,11 @@ def stream_new_message_alerts(
     that is replayed ignores its own earlier output and writes the same alerts again.
     """
     def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
-        content = event_columns("line")["content"]
+        content = F.col("content")
         shape = F.when(catalog.template_id(content) == F.lit(OTHER), message_shape(content))
         # Exploding drops the matched lines without evaluating the templates twice.
-        shapes = batch.select(
-            "line_key", "host", "ingested_at", content.alias("content"),
+        shapes = event_copies(batch).select(
+            "line_key", "host", "ingested_at", "content",
             F.explode(F.array_compact(F.array(shape))).alias("signature"),
         )
         earliest = F.min(F.struct("ingested_at", "line_key", "host", "content")).alias("_first")

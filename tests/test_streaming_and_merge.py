@@ -173,3 +173,15 @@ def test_event_time_stream_runs_the_event_pattern_once_per_line(spark, tmp_path,
     _land(spark, str(tmp_path / "landing"), ROWS, "slice=0000")
     job(spark, str(tmp_path / "landing"), Catalog.from_rows(DEFAULT_TEMPLATES), *more, "checkpoint", "sink")
     assert [plan.count(EVENT_PATTERN) for plan in plans] == [1] * len(plans) != []
+
+
+@pytest.mark.parametrize("job", [jobs.stream_structure_logs, jobs.stream_new_message_alerts])
+def test_batch_runs_the_event_pattern_once_per_line(spark, tmp_path, monkeypatch, job):
+    steps = []
+    monkeypatch.setattr(jobs, "read_sink", lambda *_: spark.createDataFrame([], jobs.STRUCTURED_STREAM_SCHEMA))
+    monkeypatch.setattr(jobs, "run_to_end", lambda stream, checkpoint, sink, transform: steps.append(transform))
+    _land(spark, str(tmp_path / "landing"), ROWS, "slice=0000")
+    catalog = Catalog.from_rows(DEFAULT_TEMPLATES)
+    job(spark, str(tmp_path / "landing"), catalog, "checkpoint", str(tmp_path / "sink"))
+    found = steps[0](spark.createDataFrame(ROWS, SCHEMA), 0)
+    assert found._jdf.queryExecution().analyzed().toString().count(EVENT_PATTERN) == 1
