@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logsieve.operators import changes, incidents
 from logsieve.operators.lines import one_per_line
 from logsieve.plans.views import TIMED_SQL, event_copies, parsed_lines
+from logsieve.session import scratch_path
 from logsieve.sources.tables import catalog, log_lines, window_labels
 
 
@@ -41,12 +42,15 @@ def change_impact(
 ) -> DataFrame:
     """Errors of a host before and after each restart or reload, to find changes that broke it.
 
-    ``change_ids`` are the templates of the messages that announce a change.
+    ``change_ids`` are the templates of the messages that announce a change. The log is parsed once:
+    changes and errors are stored in the shared folder, since several steps read them.
     """
-    timed = parsed_lines(
-        log_lines(spark, root), "host", "event_time", "level", "template_id",
-        catalog=catalog(spark, root), timed=True,
-    )
+    copies = event_copies(log_lines(spark, root), catalog=catalog(spark, root), timed=True)
+    needed = (F.col("level") == "error") | F.col("template_id").isin(*change_ids)
+    rows = copies.select("line_key", "host", "event_time", "level", "template_id").where(needed)
+    path = scratch_path(spark, "changes-and-errors")
+    one_per_line(rows).write.parquet(path)
+    timed = spark.read.schema(rows.schema).parquet(path)
     announced = timed.where(F.col("template_id").isin(*change_ids)).select(
         "line_key", "host", F.col("event_time").alias("changed_at"), "template_id"
     )

@@ -8,9 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from logsieve.functions.parsing import EVENT_PATTERN
 from logsieve.functions.templates import Catalog
 from logsieve.operators import files, forecast, incidents
-from tests.tables import DEFAULT_TEMPLATES
+from logsieve.plans.incidents import change_impact
+from tests.tables import DEFAULT_TEMPLATES, write_tables
 
 T0 = dt.datetime(2024, 7, 1)
 
@@ -112,3 +114,9 @@ def test_forecast_learns_the_rhythm_before_its_start_only(spark):
     assert expected(times) == want
     assert expected(times + later) == want
     assert expected(later) == [0.0] * 168
+
+
+def test_change_impact_parses_the_log_once(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path), lines=["[Mon Jan 01 00:00:00 2024] [error] x"])
+    plan = change_impact(spark, root)._jdf.queryExecution().analyzed().toString()
+    assert EVENT_PATTERN not in plan  # the steps read the stored events
