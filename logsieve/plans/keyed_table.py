@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsieve.functions.parsing import event_columns
 from logsieve.functions.templates import Catalog
+from logsieve.operators.lines import with_event_fields
 from logsieve.session import path_exists
 
 STATE_SCHEMA = (
@@ -24,13 +24,9 @@ STATE_SCHEMA = (
 
 def batch_rows(batch: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per line_key of a batch of log_lines rows, with the arrivals it brings."""
-    fields = event_columns("line")
-    return batch.select(
-        "line_key",
-        fields["parsed"].alias("parsed"),
-        fields["level"].alias("level"),
-        fields["content"].alias("content"),
-        catalog.template_id(fields["content"]).alias("template_id"),
+    return with_event_fields(batch).select(
+        "line_key", "parsed", "level", "content",
+        catalog.template_id("content").alias("template_id"),
         "ingested_at",
     ).groupBy("line_key").agg(
         F.any_value("parsed").alias("parsed"),

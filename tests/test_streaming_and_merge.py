@@ -14,7 +14,7 @@ import pytest
 from logsieve.functions.parsing import EVENT_PATTERN
 from logsieve.functions.templates import Catalog
 from logsieve.plans import levels
-from logsieve.plans.keyed_table import merge_batch, read_structured_events
+from logsieve.plans.keyed_table import batch_rows, merge_batch, read_structured_events
 from logsieve.streaming import jobs
 from tests.tables import DEFAULT_TEMPLATES, write_tables
 
@@ -185,3 +185,8 @@ def test_batch_runs_the_event_pattern_once_per_line(spark, tmp_path, monkeypatch
     job(spark, str(tmp_path / "landing"), catalog, "checkpoint", str(tmp_path / "sink"))
     found = steps[0](spark.createDataFrame(ROWS, SCHEMA), 0)
     assert found._jdf.queryExecution().analyzed().toString().count(EVENT_PATTERN) == 1
+
+
+def test_merge_runs_the_event_pattern_once_per_line(spark):
+    rows = batch_rows(spark.createDataFrame(ROWS, SCHEMA), Catalog.from_rows(DEFAULT_TEMPLATES))
+    assert rows._jdf.queryExecution().analyzed().toString().count(EVENT_PATTERN) == 1
