@@ -15,7 +15,8 @@ executor heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,25 @@ def _batch_writer(sink: str, transform: Callable[[DataFrame, int], DataFrame]):
     return write
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, files_per_batch: int | None) -> Iterator[None]:
+    """Streams started inside keep their state in a partition per file of a batch or per core.
+
+    Every batch writes at least one file per partition and stateful step, however little it holds, so
+    that many partitions of small state take most of the time. A restarted stream keeps the number it
+    began with. Streams of unbounded batches keep the session's number of shuffle partitions.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    if files_per_batch is not None:
+        wanted = max(files_per_batch, spark.sparkContext.defaultParallelism)
+        spark.conf.set(name, min(wanted, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_to_end(stream: DataFrame, checkpoint: str, sink: str, transform, output_mode: str = "append"):
     """Process everything available, batch by batch, then stop; resumes from ``checkpoint``."""
     query = (
@@ -109,7 +129,9 @@ def stream_level_count(
 ) -> DataFrame:
     """Running parsed-line counts per level: each batch appends the counts of its new lines;
     the totals are the sums over all batches."""
-    run_to_end(_distinct_lines(log_stream(spark, landing, files_per_batch)), checkpoint, sink, _level_delta)
+    lines = _distinct_lines(log_stream(spark, landing, files_per_batch))
+    with state_partitions(spark, files_per_batch):
+        run_to_end(lines, checkpoint, sink, _level_delta)
     return _totals(spark, sink, ["level"])
 
 
@@ -117,7 +139,9 @@ def stream_word_count(
     spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running word counts over the distinct lines of the stream."""
-    run_to_end(_distinct_lines(log_stream(spark, landing, files_per_batch)), checkpoint, sink, _word_delta)
+    lines = _distinct_lines(log_stream(spark, landing, files_per_batch))
+    with state_partitions(spark, files_per_batch):
+        run_to_end(lines, checkpoint, sink, _word_delta)
     return _totals(spark, sink, ["word"])
 
 
@@ -125,7 +149,9 @@ def stream_time_feature_count(
     spark: SparkSession, landing: str, checkpoint: str, sink: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running weekday, month, day and hour histograms over the distinct lines."""
-    run_to_end(_distinct_lines(log_stream(spark, landing, files_per_batch)), checkpoint, sink, _time_delta)
+    lines = _distinct_lines(log_stream(spark, landing, files_per_batch))
+    with state_partitions(spark, files_per_batch):
+        run_to_end(lines, checkpoint, sink, _time_delta)
     return _totals(spark, sink, ["category", "label"])
 
 
@@ -260,13 +286,14 @@ def stream_burst_alerts(
         fresh.write.mode("overwrite").parquet(f"{alerts_root}/batch_id={batch_id}")
         reached.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
 
-    query = (
-        errors.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, files_per_batch):
+        query = (
+            errors.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     alerts = spark.read.schema(alert_schema).parquet(alerts_root).select("host", "window_start")
     counts = spark.read.schema(alert_schema).parquet(counts_root).groupBy("host", "window_start").agg(
@@ -378,7 +405,8 @@ def stream_windowed_template_counts(
             "n",
         )
 
-    run_to_end(counts, checkpoint, sink, transform, "append")
+    with state_partitions(spark, files_per_batch):
+        run_to_end(counts, checkpoint, sink, transform, "append")
     return read_sink(
         spark, sink, "window_start timestamp_ntz, window_end timestamp_ntz, template_id string, n bigint"
     )
@@ -418,5 +446,6 @@ def stream_anomaly_scoring(
         features = batch.withColumn("window_start", F.col("w.start").cast("timestamp_ntz")).drop("w")
         return anomaly.score(model, features, catalog).where(F.col("predicted") == 1)
 
-    run_to_end(hours, checkpoint, sink, transform, "append")
+    with state_partitions(spark, files_per_batch):
+        run_to_end(hours, checkpoint, sink, transform, "append")
     return read_sink(spark, sink, "host string, window_start timestamp_ntz, score double, predicted int")

@@ -138,6 +138,22 @@ def test_misdated_line_does_not_close_later_windows(spark, tmp_path):
     assert [r.line_key for r in spark.read.parquet(f"{sink}-misdated").collect()] == [2]
 
 
+@pytest.mark.parametrize("job", [jobs.stream_windowed_template_counts, jobs.stream_level_count])
+def test_small_batches_keep_their_state_in_few_partitions(spark, tmp_path, job):
+    _land(spark, str(tmp_path / "landing"), ROWS, "slice=0000")
+    more = [Catalog.from_rows(DEFAULT_TEMPLATES)] if job is jobs.stream_windowed_template_counts else []
+    name, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    spark.conf.set(name, cores + 5)
+    try:
+        folders = [str(tmp_path / x) for x in ("ck", "sink")]
+        job(spark, str(tmp_path / "landing"), *more, *folders, files_per_batch=1)
+        assert spark.conf.get(name) == str(cores + 5)
+    finally:
+        spark.conf.set(name, before)
+    assert len([x for x in os.listdir(tmp_path / "ck/state/0") if x.isdigit()]) == cores
+
+
 def test_each_kind_of_new_message_raises_one_alert(spark, tmp_path):
     landing, ck, sink = str(tmp_path / "landing"), str(tmp_path / "ck"), str(tmp_path / "sink")
     cat = Catalog.from_rows(DEFAULT_TEMPLATES)
