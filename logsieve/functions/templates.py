@@ -207,8 +207,14 @@ class Catalog:
         content = F.col(content) if isinstance(content, str) else content
         if not self.templates:
             return F.array().cast("array<int>")
-        flags = [F.when(t.matches(content), F.lit(t.priority)) for t in self.templates]
-        return F.filter(F.array(*flags), lambda p: p.isNotNull())
+        missing = min(t.priority for t in self.templates) - 1
+
+        def choice(text: Column) -> Column:
+            found = [F.when(t.matches(text), t.priority).otherwise(missing) for t in self.templates]
+            # A filter with a lambda would be interpreted, and all tests inside it too.
+            return F.array_remove(F.array(*found), missing)
+
+        return self._choose(content, choice)
 
     def frame(self, spark) -> DataFrame:
         """The catalog as a small DataFrame."""

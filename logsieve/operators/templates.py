@@ -83,8 +83,11 @@ def first_last_seen(classified_timed: DataFrame) -> DataFrame:
 
 
 def match_sets(contents: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``matches``: priorities of every template that matches the content, ascending."""
-    return contents.withColumn("matches", catalog.all_matches(F.col("content")))
+    """Add ``matches``: priorities of every template that matches the content, ascending.
+
+    Exploding a one-element array keeps the optimizer from matching again for each use.
+    """
+    return contents.select("*", F.explode(F.array(catalog.all_matches("content"))).alias("matches"))
 
 
 def unused_templates(matched: DataFrame, catalog: Catalog) -> DataFrame:

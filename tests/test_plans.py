@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from logsieve.functions.templates import Catalog
+from logsieve.operators import templates
 from logsieve.plans import catalog, clients, levels, lines, sequences, timeline, words
 
 
@@ -38,3 +40,13 @@ def test_level_count_reads_two_columns(spark, sf0001):
 def test_template_samples_limit_before_shuffle(spark, sf0001):
     plan = _plan(catalog.sample_lines_per_template(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("report", [templates.unused_templates, templates.template_overlap])
+def test_reports_on_all_matches_test_each_template_once(spark, report):
+    cat = Catalog.from_rows([(1, "E1", "disk <*> full"), (2, "E2", "disk <*> <*>")])
+    contents = spark.createDataFrame([("disk a full",), ("disk a empty",), (None,)], "content string")
+    found = report(templates.match_sets(contents, cat), cat)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(t.regex) for t in cat.templates] == [1, 1]
+    assert found.count() == (report is templates.template_overlap)
